@@ -33,7 +33,7 @@ DAMPING = 0.85
 
 def parse_links(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``line, page, links``: each distinct line with its non-empty out-links in order."""
-    fields = F.split(F.col(line_col), "\t", -1)
+    fields = F.split(F.col("line"), "\t", -1)
     return (
         lines.select(F.col(line_col).alias("line"))
         .distinct()

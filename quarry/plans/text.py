@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import text as ops
+from quarry.plans import jobs
+from quarry.session import work_dir
 from quarry.sources import read_table
 
 
@@ -102,6 +104,13 @@ def approx_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return ops.approx_document_frequency(_terms(spark, folder))
 
 
+def tfidf_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged TF-IDF job over the post table, outputs written to a new folder."""
+    return jobs.tfidf_job(
+        spark, _lines(spark, folder), read_table(spark, folder, "seg_terms"), work_dir(spark, "tfidf")
+    )
+
+
 def approx_distinct_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated vocabulary size of the corpus."""
     return ops.approx_distinct_terms(_terms(spark, folder))
