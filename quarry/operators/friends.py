@@ -105,10 +105,14 @@ def top_suggestions(recommendations: DataFrame, k: int = 10) -> DataFrame:
     only the top rows per person in each task before the shuffle.
     """
     both = recommendations.select(
-        F.col("a").alias("person"), F.col("b").alias("suggestion"), "mutual"
-    ).unionByName(
-        recommendations.select(F.col("b").alias("person"), F.col("a").alias("suggestion"), "mutual")
-    )
+        F.explode(
+            F.array(
+                F.struct(F.col("a").alias("person"), F.col("b").alias("suggestion")),
+                F.struct(F.col("b").alias("person"), F.col("a").alias("suggestion")),
+            )
+        ).alias("_p"),
+        "mutual",
+    ).select("_p.person", "_p.suggestion", "mutual")
     by_person = Window.partitionBy("person").orderBy(F.desc("mutual"), F.asc("suggestion"))
     return (
         both.withColumn("rank", F.row_number().over(by_person))

@@ -106,11 +106,18 @@ def incoming_rank(graph: LinkGraph, init: float = 1.0) -> DataFrame:
 
 
 def step(ranks: DataFrame, graph: LinkGraph, dangling_mass: float, damping: float = DAMPING) -> DataFrame:
-    """One round: ``id, outdeg, old, rank`` from ``id, rank`` (ranks of every vertex)."""
+    """One round: ``id, outdeg, old, rank`` from the ranks of every vertex.
+
+    ``ranks`` has ``id, rank`` and, when it comes from a saved round, ``outdeg``; with
+    ``outdeg`` present the vertex table is not joined again.
+    """
     n = graph.n
     base = (1.0 - damping) / n
     spread = dangling_mass / n
-    with_old = graph.vertices.join(ranks.select("id", F.col("rank").alias("old")), "id")
+    if "outdeg" in ranks.columns:
+        with_old = ranks.select("id", "outdeg", F.col("rank").alias("old"))
+    else:
+        with_old = graph.vertices.join(ranks.select("id", F.col("rank").alias("old")), "id")
     return with_old.join(incoming(ranks, graph), "id", "left").select(
         "id",
         "outdeg",
@@ -122,7 +129,7 @@ def step(ranks: DataFrame, graph: LinkGraph, dangling_mass: float, damping: floa
 def dangling_mass(ranks: DataFrame, graph: LinkGraph) -> float:
     """Sum of the ranks of dangling vertices."""
     got = (
-        graph.vertices.where("outdeg = 0").join(ranks, "id").agg(F.sum("rank")).first()[0]
+        graph.vertices.where("outdeg = 0").join(ranks.select("id", "rank"), "id").agg(F.sum("rank")).first()[0]
     )
     return float(got or 0.0)
 
@@ -194,16 +201,16 @@ def iterate(
         mass = float(got["dangling"] or 0.0)
         mean = total / (1000.0 * graph.n)
         history.append((rnd, total, mean, l1))
-        current = spark.read.parquet(path).select("id", "rank")
+        current = spark.read.parquet(path)
         if on_round is not None:
             on_round(rnd, spark.read.parquet(path))
         done = mean < tol if criterion == "truncated" else l1 < tol
         if done or (stop_after is not None and rnd >= stop_after):
-            return PageRankRun(current, rnd, done, total, mean, l1, history)
+            return PageRankRun(current.select("id", "rank"), rnd, done, total, mean, l1, history)
         if rnd >= max_rounds:
             if fail_at_limit:
                 raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
-            return PageRankRun(current, rnd, False, total, mean, l1, history)
+            return PageRankRun(current.select("id", "rank"), rnd, False, total, mean, l1, history)
 
 
 def pagerank(

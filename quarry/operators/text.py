@@ -126,7 +126,10 @@ def _walk_longest(stretch: pd.Series, starts: pd.Series, lengths: pd.Series) ->
     """Cut each stretch left to right, taking the longest match at each cut point."""
     out = []
     for text, pos, lens in zip(stretch, starts, lengths):
-        best = dict(zip(pos, lens)) if pos is not None else {}
+        best: dict[int, int] = {}
+        for p, n in zip(pos if pos is not None else [], lens if lens is not None else []):
+            if n > best.get(p, 1):
+                best[p] = n
         terms, i, n = [], 0, len(text)
         while i < n:
             step = best.get(i, 1)
@@ -137,39 +140,33 @@ def _walk_longest(stretch: pd.Series, starts: pd.Series, lengths: pd.Series) ->
 
 
 def segment_stretches(stretches: DataFrame, dictionary: DataFrame, term_col: str = "term") -> DataFrame:
-    """``stretch, terms``: forward longest match of each distinct ideograph stretch.
-
-    ``stretches`` has one string column ``stretch``. The candidates are the substrings
-    of each stretch no longer than the longest dictionary entry; an inner join with the
-    distinct dictionary keeps the real words, and the longest per start position wins.
-    Spark chooses how to join the dictionary from its measured size.
+    """``stretch, terms`` for each distinct ideograph stretch with a dictionary match.
+
+    ``stretches`` has one string column ``stretch`` (stretches of two or more
+    characters). The candidates are the substrings of each stretch no longer than the
+    longest dictionary entry; an inner join with the distinct dictionary keeps the real
+    words, and only those matches are shuffled, once, to gather each stretch's matches
+    for the walk. Stretches without any match are absent: they cut into single
+    characters. Spark chooses how to join the dictionary from its measured size.
     """
     words = dictionary.select(F.col(term_col).alias("cand")).where(F.length("cand") > 1).distinct()
     longest = words.agg(F.max(F.length("cand"))).first()[0] or 1
-    distinct = stretches.select("stretch").distinct()
+    length = F.length("stretch")
     cands = (
-        distinct.select("stretch", F.explode(F.sequence(F.lit(0), F.length("stretch") - 1)).alias("i"))
+        stretches.select("stretch")
+        .distinct()
+        .select("stretch", F.explode(F.sequence(F.lit(0), length - 2)).alias("i"))
         .select(
             "stretch",
             "i",
-            F.explode(
-                F.sequence(F.lit(2), F.least(F.lit(longest), F.length("stretch") - F.col("i")))
-            ).alias("len"),
+            F.explode(F.sequence(F.lit(2), F.least(F.lit(max(longest, 2)), length - F.col("i")))).alias("len"),
         )
-        .where((F.col("len") >= 2) & (F.col("i") + F.col("len") <= F.length("stretch")))
         .select("stretch", "i", "len", F.substring("stretch", F.col("i") + 1, F.col("len")).alias("cand"))
     )
-    best = (
-        cands.join(words, "cand")
-        .groupBy("stretch", "i")
-        .agg(F.max("len").alias("len"))
-        .groupBy("stretch")
-        .agg(F.collect_list("i").alias("starts"), F.collect_list("len").alias("lengths"))
-    )
-    return (
-        distinct.join(best, "stretch", "left")
-        .select("stretch", _walk_longest("stretch", "starts", "lengths").alias("terms"))
+    found = cands.join(words, "cand").groupBy("stretch").agg(
+        F.collect_list("i").alias("starts"), F.collect_list("len").alias("lengths")
     )
+    return found.select("stretch", _walk_longest("stretch", "starts", "lengths").alias("terms"))
 
 
 def corpus_terms(docs: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -178,10 +175,16 @@ def corpus_terms(docs: DataFrame, dictionary: DataFrame) -> DataFrame:
     plain = parts.filter(~F.col("ideo")).select(
         "line_id", "doc_id", "run", "part", F.lit(0).alias("sub"), F.col("stretch").alias("term")
     )
-    ideo = parts.filter("ideo")
+    plain = plain.unionByName(
+        parts.where(F.col("ideo") & (F.length("stretch") == 1)).select(
+            "line_id", "doc_id", "run", "part", F.lit(0).alias("sub"), F.col("stretch").alias("term")
+        )
+    )
+    ideo = parts.where(F.col("ideo") & (F.length("stretch") > 1))
     cut = segment_stretches(ideo.select("stretch"), dictionary)
-    segmented = ideo.join(cut, "stretch").select(
-        "line_id", "doc_id", "run", "part", F.posexplode("terms").alias("sub", "term")
+    singles = F.split(F.col("stretch"), "")
+    segmented = ideo.join(cut, "stretch", "left").select(
+        "line_id", "doc_id", "run", "part", F.posexplode(F.coalesce("terms", singles)).alias("sub", "term")
     )
     return plain.unionByName(segmented)
 

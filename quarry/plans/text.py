@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import text as ops
@@ -23,9 +24,12 @@ def _terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _weights(spark: SparkSession, folder: str, idf: str = "floor") -> DataFrame:
+    """TF-IDF weights. Term frequencies feed both the join and the document
+    frequencies, so they are kept (memory, then disk) rather than segmented twice."""
     docs = _docs(spark, folder)
     n = ops.corpus_size(docs).first()[0]
     tf = ops.term_frequency(ops.corpus_terms(docs, read_table(spark, folder, "seg_terms")))
+    tf = tf.persist(StorageLevel.MEMORY_AND_DISK)
     return ops.tf_idf(tf, ops.document_frequency(tf), n, idf=idf)
 
 
