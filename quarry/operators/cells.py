@@ -287,6 +287,15 @@ def next_seq(cells: DataFrame) -> int:
     return int(cells.agg(F.max("seq")).first()[0] or 0) + 1
 
 
+def fresh_seq(first_seq: int) -> Column:
+    """A distinct sequence number at or above ``first_seq`` for every new write.
+
+    Numbers rise with the partition and the position inside it, so no task has to
+    order all new writes; they are unique but not contiguous.
+    """
+    return (F.lit(first_seq) + F.monotonically_increasing_id()).cast("long")
+
+
 def put_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
     """The log with new puts (``seq, row_key, family, qualifier, ts, value``) appended."""
     return cells.select(*LOG_COLUMNS).unionByName(
@@ -314,14 +323,14 @@ def add_markers(cells: DataFrame, markers: DataFrame, kind: str) -> DataFrame:
 
 def delete_rows(cells: DataFrame, keys: DataFrame, ts: int, seq: int) -> DataFrame:
     """Delete every family, column and version of the given rows written up to ``ts``."""
-    markers = keys.select("row_key").distinct().select(F.lit(seq).cast("long").alias("seq"), "row_key", F.lit(ts).cast("long").alias("ts"))
+    markers = keys.select("row_key").distinct().select(fresh_seq(seq).alias("seq"), "row_key", F.lit(ts).cast("long").alias("ts"))
     return add_markers(cells, markers, "del_row")
 
 
 def delete_columns(cells: DataFrame, keys: DataFrame, family: str, qualifier: str, ts: int, seq: int) -> DataFrame:
     """Delete all versions of one column written up to ``ts`` in the given rows."""
     markers = keys.select("row_key").distinct().select(
-        F.lit(seq).cast("long").alias("seq"), "row_key", F.lit(family).alias("family"),
+        fresh_seq(seq).alias("seq"), "row_key", F.lit(family).alias("family"),
         F.lit(qualifier).alias("qualifier"), F.lit(ts).cast("long").alias("ts"),
     )
     return add_markers(cells, markers, "del_column")
@@ -330,7 +339,7 @@ def delete_columns(cells: DataFrame, keys: DataFrame, family: str, qualifier: st
 def delete_latest_version(cells: DataFrame, policy: DataFrame, family: str, qualifier: str, seq: int) -> DataFrame:
     """Delete the newest retained version of one column in every row holding it."""
     newest = scan_latest(cells, policy).where((F.col("family") == family) & (F.col("qualifier") == qualifier))
-    markers = newest.select(F.lit(seq).cast("long").alias("seq"), "row_key", "family", "qualifier", "ts")
+    markers = newest.select(fresh_seq(seq).alias("seq"), "row_key", "family", "qualifier", "ts")
     return add_markers(cells, markers, "del_version")
 
 
@@ -342,7 +351,7 @@ def delete_family_version(cells: DataFrame, policy: DataFrame, family: str, seq:
         .groupBy("row_key", "family")
         .agg(F.max("ts").alias("ts"))
     )
-    markers = newest.select(F.lit(seq).cast("long").alias("seq"), "row_key", "family", "ts")
+    markers = newest.select(fresh_seq(seq).alias("seq"), "row_key", "family", "ts")
     return add_markers(cells, markers, "del_family_version")
 
 
@@ -422,9 +431,13 @@ def rejected_load_lines(lines: DataFrame, id_col: str = "line_id", line_col: str
 
 
 def loaded_cells(cell_rows: DataFrame, ts: int, first_seq: int) -> DataFrame:
-    """Log rows for loaded cells: one ``ts``, ``seq`` rising with the load line id."""
+    """Log rows for loaded cells: one ``ts``; ``seq`` rising with the load line id.
+
+    Each cell is its own write: a line's ``url`` and ``name`` cells take the two
+    sequence numbers ``first_seq + 2 * line_id`` and the one after it.
+    """
     return cell_rows.select(
-        (F.lit(first_seq) + F.col("line_id")).cast("long").alias("seq"),
+        (F.lit(first_seq) + 2 * F.col("line_id") + (F.col("qualifier") == "name").cast("long")).cast("long").alias("seq"),
         *COLUMN,
         F.lit(ts).cast("long").alias("ts"),
         F.lit("put").alias("kind"),

@@ -129,7 +129,7 @@ def put_cells(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("family") == AGE[0]) & (F.col("qualifier") == AGE[1]) & F.col("value").rlike(r"\A[0-9]+\z")
     )
     puts = ages.select(
-        F.lit(seq).cast("long").alias("seq"), "row_key", "family", "qualifier",
+        ops.fresh_seq(seq).alias("seq"), "row_key", "family", "qualifier",
         F.lit(LOAD_TS).cast("long").alias("ts"),
         (F.col("value").try_cast("decimal(38,0)") + 1).cast("string").alias("value"),
     )

@@ -2,7 +2,7 @@
 
 A text dataset is a folder of line files. Readers split lines at LF, CR or CR LF and
 choose each file's codec by its extension (``.gz``, ``.bz2``, ``.lz4``, ``.snappy``,
-``.deflate``, ``.zst``); bzip2 files are splittable, gzip files are not, so a large
+``.deflate``); bzip2 files are splittable, gzip files are not, so a large
 gzip input is read by one task per file. Writers take a DataFrame of one string
 column and write one line per row.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CODECS = ("none", "bzip2", "gzip", "lz4", "snappy", "deflate", "zstd")
+CODECS = ("none", "bzip2", "gzip", "lz4", "snappy", "deflate")
 
 
 def read_lines(spark: SparkSession, path: str | list[str], line_sep: str | None = None) -> DataFrame:
