@@ -17,6 +17,9 @@ from quarry.functions import date_label
 _TIME_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 _TEMP_SHAPE = r"\A-?[0-9]{1,9}\z"
 
+# Largest run of month positions expanded from one row in one step.
+POSITION_CHUNK = 65536
+
 
 def parse_readings(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``ts`` (TIMESTAMP_NTZ), ``temp`` (INT) and ``reason`` to every line.
@@ -121,11 +124,21 @@ def month_ordered_readings(readings: DataFrame, ts: str = "ts", value: str = "te
         .orderBy(F.asc("day"), F.desc("temp"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    ends = counts.withColumn("end", F.sum("n").over(in_month))
-    return ends.select(
+    ends = counts.withColumn("end", F.sum("n").over(in_month)).withColumn("start", F.col("end") - F.col("n") + 1)
+    # Runs longer than one chunk are cut into chunks that are spread over tasks before
+    # they are expanded, so no single array or task holds a huge run of positions.
+    chunks = ends.select(
+        "year", "month", "day", "temp", "end",
+        F.explode(
+            F.sequence(F.col("start"), F.col("end"), F.lit(POSITION_CHUNK).cast("long"))
+        ).alias("from"),
+    ).repartition("year", "month", "day", "temp", "from")
+    return chunks.select(
         "year",
         "month",
-        F.explode(F.sequence(F.col("end") - F.col("n") + 1, F.col("end")).cast("array<int>")).alias("pos"),
+        F.explode(
+            F.sequence(F.col("from"), F.least(F.col("end"), F.col("from") + POSITION_CHUNK - 1)).cast("array<int>")
+        ).alias("pos"),
         "day",
         "temp",
     )

@@ -20,6 +20,8 @@ than adds.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -147,35 +149,58 @@ def quarantined_lines(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 class LatestCellTable:
-    """A stored write log plus a versioned newest-version table, merged batch by batch.
-
-    ``root/log`` holds every write appended so far (repeats are harmless: writes are
-    identified by ``seq``). ``root/latest/v=<name>`` holds newest-version tables and
-    ``root/current`` names the one readers use.
+    """A stored write log plus a newest-version table, merged batch by batch.
+
+    Both are split into ``buckets`` by a hash of the row key. ``root/log`` holds every
+    write appended so far, partitioned by bucket (repeats are harmless: writes are
+    identified by ``seq``), so re-resolving the rows of one batch reads only their
+    buckets: Spark prunes the others from the join with the batch's keys. The newest
+    table is versioned per bucket: a merge rewrites only the buckets the batch touches,
+    under a new folder ``root/latest/v=<name>-<id>/bucket=<b>``, then replaces the small pointer table
+    ``root/current`` (one row per bucket and its current folder, plus the name of the
+    last merged batch). Readers follow the pointer, so they see whole merges only.
     """
 
-    def __init__(self, spark: SparkSession, root: str, policy: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, policy: DataFrame, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.policy = policy
+        self.buckets = buckets
 
-    def _current(self) -> str | None:
+    def _pointer(self) -> tuple[dict[int, str], str | None]:
         try:
-            row = self.spark.read.text(f"{self.root}/current").first()
+            rows = self.spark.read.parquet(f"{self.root}/current").collect()
         except Exception:
-            return None
-        return row.value if row else None
+            return {}, None
+        applied = next((r.path for r in rows if r.bucket < 0), None)
+        return {r.bucket: r.path for r in rows if r.bucket >= 0}, applied
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64("row_key"), F.lit(self.buckets)).cast("int")
 
     def log(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/log").select(*cell_ops.LOG_COLUMNS)
 
+    def _log_of(self, touched: DataFrame) -> DataFrame:
+        """Stored writes of the touched rows; only their buckets are read."""
+        stored = self.spark.read.parquet(f"{self.root}/log")
+        return stored.join(touched, ["bucket", "row_key"], "left_semi").select(*cell_ops.LOG_COLUMNS)
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        empty = self.spark.createDataFrame([], "row_key string, family string, qualifier string, ts long, value string")
+        if not paths:
+            return empty
+        return self.spark.read.parquet(*paths).select(*empty.columns)
+
     def latest(self) -> DataFrame:
-        current = self._current()
-        if current is None:
-            return self.spark.createDataFrame(
-                [], "row_key string, family string, qualifier string, ts long, value string"
-            )
-        return self.spark.read.parquet(current)
+        """The current newest-version table: ``row_key, family, qualifier, ts, value``."""
+        return self._read(sorted(self._pointer()[0].values()))
+
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(hadoop_path)
 
     def merge(self, batch: DataFrame, name: str) -> bool:
         """Merge a batch of writes (puts and markers) as version ``name``.
@@ -185,18 +210,33 @@ class LatestCellTable:
         merged again under the same name is skipped; under a new name it changes
         nothing. Returns False when skipped.
         """
-        target = f"{self.root}/latest/v={name}"
-        if self._current() == target:
+        pointer, applied = self._pointer()
+        if applied == name:
             return False
-        batch = batch.select(*cell_ops.LOG_COLUMNS).cache()
-        batch.write.mode("append").parquet(f"{self.root}/log")
-        touched = batch.select("row_key").distinct()
-        redone = cell_ops.scan_latest(self.log().join(touched, "row_key", "left_semi"), self.policy)
-        kept = self.latest().join(touched, "row_key", "left_anti")
-        kept.unionByName(redone).write.mode("overwrite").parquet(target)
-        self.spark.createDataFrame([(target,)], "value string").coalesce(1).write.mode("overwrite").text(
+        batch = batch.select(*cell_ops.LOG_COLUMNS).withColumn("bucket", self._bucket()).cache()
+        batch.write.mode("append").partitionBy("bucket").parquet(f"{self.root}/log")
+        touched = batch.select("bucket", "row_key").distinct().cache()
+        buckets = sorted(r.bucket for r in touched.select("bucket").distinct().collect())
+        redone = cell_ops.scan_latest(self._log_of(touched), self.policy)
+        before = self._read([pointer[b] for b in buckets if b in pointer])
+        kept = before.join(touched.select("row_key"), "row_key", "left_anti")
+        # A fresh folder per attempt: a live folder is never overwritten, even when a
+        # batch id is reused after a restart without its checkpoint.
+        target = f"{self.root}/latest/v={name}-{uuid.uuid4().hex[:8]}"
+        kept.unionByName(redone).withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy(
+            "bucket"
+        ).parquet(target)
+        for b in buckets:
+            path = f"{target}/bucket={b}"
+            if self._exists(path):
+                pointer[b] = path
+            else:
+                pointer.pop(b, None)
+        rows = [(b, p) for b, p in sorted(pointer.items())] + [(-1, name)]
+        self.spark.createDataFrame(rows, "bucket int, path string").coalesce(1).write.mode("overwrite").parquet(
             f"{self.root}/current"
         )
+        touched.unpersist()
         batch.unpersist()
         return True
 

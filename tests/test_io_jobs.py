@@ -147,7 +147,8 @@ def test_streams_equal_batch(spark, data_root):
     log = spark.read.parquet(f"{folder}/cell_log.parquet")
     policy = spark.read.parquet(f"{folder}/family_policy.parquet")
     table = streams.LatestCellTable(spark, work_dir(spark, "latest"), policy)
-    _installments(spark, log, "seq", lambda s: streams.start_latest_cells(spark, s, table, work_dir(spark, "c-ck")))
+    cells_ckpt = work_dir(spark, "c-ck")
+    _installments(spark, log, "seq", lambda s: streams.start_latest_cells(spark, s, table, cells_ckpt))
     expected = rows_of(cell_ops.scan_latest(log, policy))
     assert rows_of(table.latest()) == expected
     table.merge(log.where("seq % 7 = 0"), "replayed")
