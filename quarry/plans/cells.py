@@ -199,8 +199,9 @@ def _resolved_sql(extra_rows: str = "", as_of: int | None = None) -> str:
     return f"""
 WITH log AS (SELECT DISTINCT * FROM (SELECT seq, row_key, family, qualifier, ts, kind, value FROM cell_log {extra})),
 puts AS (
-  SELECT row_key, family, qualifier, ts, max(seq) AS seq, arg_max(value, seq) AS value
-  FROM log WHERE kind = 'put' GROUP BY row_key, family, qualifier, ts),
+  SELECT row_key, family, qualifier, ts, seq, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier, ts ORDER BY seq DESC) AS w
+    FROM log WHERE kind = 'put') WHERE w = 1),
 pp AS (SELECT p.*, f.max_versions, f.keep_deleted FROM puts p JOIN family_policy f ON p.family = f.family),
 vis AS (
   SELECT * FROM pp p
@@ -256,16 +257,18 @@ LEFT JOIN (SELECT * FROM ({SCAN_LATEST_SQL}) WHERE family = 'cf1' AND qualifier
   ON k.row_key = l.row_key
 """
 
-_AGE_SQL = f"SELECT row_key, value AS age FROM ({SCAN_LATEST_SQL}) WHERE family = 'cf1' AND qualifier = 'age'"
+_AGE_SQL = f"""
+SELECT row_key, value AS age, true AS has_age FROM ({SCAN_LATEST_SQL}) WHERE family = 'cf1' AND qualifier = 'age'
+"""
 
 FILTER_BY_COLUMN_SQL = f"""
 SELECT l.* FROM ({SCAN_LATEST_SQL}) l LEFT JOIN ({_AGE_SQL}) a ON l.row_key = a.row_key
-WHERE a.age IS NULL OR a.age >= '10'
+WHERE a.has_age IS NULL OR coalesce(a.age >= '10', false)
 """
 
 FILTER_ROWS_SQL = f"""
 SELECT l.* FROM ({SCAN_LATEST_SQL}) l LEFT JOIN ({_AGE_SQL}) a ON l.row_key = a.row_key
-WHERE a.age IS NULL OR (a.age >= '10' AND a.age <= '30')
+WHERE a.has_age IS NULL OR coalesce(a.age >= '10' AND a.age <= '30', false)
 """
 
 

@@ -335,8 +335,10 @@ def cell_compaction_job(spark: SparkSession, store: CellStore, policy: DataFrame
     new = spark.read.parquet(path).select(*cell_ops.LOG_COLUMNS)
     a = cell_ops.scan_latest(old, policy).alias("a")
     b = cell_ops.scan_latest(new, policy).alias("b")
+    # Keys may be NULL (a put without qualifier), so keys and values match null-safely.
+    on = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in cell_ops.COLUMN]
     same = F.col("a.ts").eqNullSafe(F.col("b.ts")) & F.col("a.value").eqNullSafe(F.col("b.value"))
-    differing = a.join(b, cell_ops.COLUMN, "full_outer").where(~same).limit(1).count()
+    differing = a.join(b, on[0] & on[1] & on[2], "full_outer").where(~same).limit(1).count()
     if differing:
         raise RuntimeError(f"compacted log at {path} reads differently; readers not switched")
     store.switch(path)
