@@ -26,3 +26,21 @@ def max_float(df: DataFrame, group: str, col: str, alias: str = "max_score") ->
     ``max`` already orders floats this way and aggregates in partial and final steps.
     """
     return df.groupBy(group).agg(F.max(F.col(col).cast("float")).alias(alias))
+
+
+def register_sql_functions(spark) -> None:
+    """Make the profile functions callable from SQL in this session.
+
+    ``mask_name(s)`` keeps the first character and appends ``***``; ``row_label(a, b)``
+    joins two values with ``-``, printing NULL as ``null``. Both are SQL functions, so
+    they run as ordinary expressions inside the plan. The float maximum is the
+    built-in ``max`` over a FLOAT column.
+    """
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION mask_name(s STRING) RETURNS STRING "
+        "RETURN CASE WHEN s IS NULL THEN NULL ELSE concat(substring(s, 1, 1), '***') END"
+    )
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION row_label(a STRING, b STRING) RETURNS STRING "
+        "RETURN concat_ws('-', coalesce(a, 'null'), coalesce(b, 'null'))"
+    )

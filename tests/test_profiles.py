@@ -32,3 +32,11 @@ def test_max_float(spark):
     got = {r.team: r.max_score for r in ops.max_float(df, "team", "score").collect()}
     assert got["a"] == 1.5 and math.isnan(got["b"]) and got[None] is None
     assert got["c"] == 0.0 and got["d"] == float("inf")
+
+
+def test_sql_functions(spark):
+    ops.register_sql_functions(spark)
+    spark.createDataFrame(ROWS, SCHEMA).createOrReplaceTempView("people")
+    got = {r.id: (r.m, r.l) for r in spark.sql("SELECT id, mask_name(name) AS m, row_label(id, name) AS l FROM people").collect()}
+    assert got[1] == ("t***", "1-tom") and got[2] == (None, "2-null") and got[3] == ("***", "3-")
+    assert got[6][0] == "😀***"
