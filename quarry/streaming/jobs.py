@@ -196,11 +196,13 @@ class LatestCellTable:
         """The current newest-version table: ``row_key, family, qualifier, ts, value``."""
         return self._read(sorted(self._pointer()[0].values()))
 
-    def _exists(self, path: str) -> bool:
+    def _bucket_folders(self, path: str) -> set[int]:
+        """Buckets that received rows in a written folder (one directory listing)."""
         jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        return {int(n.split("=", 1)[1]) for n in names if n.startswith("bucket=")}
 
     def merge(self, batch: DataFrame, name: str) -> bool:
         """Merge a batch of writes (puts and markers) as version ``name``.
@@ -214,7 +216,9 @@ class LatestCellTable:
         if applied == name:
             return False
         batch = batch.select(*cell_ops.LOG_COLUMNS).withColumn("bucket", self._bucket()).cache()
-        batch.write.mode("append").partitionBy("bucket").parquet(f"{self.root}/log")
+        # Clustering by bucket first gives one file per bucket and write, not one per
+        # bucket and task.
+        batch.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(f"{self.root}/log")
         touched = batch.select("bucket", "row_key").distinct().cache()
         buckets = sorted(r.bucket for r in touched.select("bucket").distinct().collect())
         redone = cell_ops.scan_latest(self._log_of(touched), self.policy)
@@ -223,13 +227,13 @@ class LatestCellTable:
         # A fresh folder per attempt: a live folder is never overwritten, even when a
         # batch id is reused after a restart without its checkpoint.
         target = f"{self.root}/latest/v={name}-{uuid.uuid4().hex[:8]}"
-        kept.unionByName(redone).withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy(
-            "bucket"
-        ).parquet(target)
+        kept.unionByName(redone).withColumn("bucket", self._bucket()).repartition("bucket").write.mode(
+            "overwrite"
+        ).partitionBy("bucket").parquet(target)
+        written = self._bucket_folders(target)
         for b in buckets:
-            path = f"{target}/bucket={b}"
-            if self._exists(path):
-                pointer[b] = path
+            if b in written:
+                pointer[b] = f"{target}/bucket={b}"
             else:
                 pointer.pop(b, None)
         rows = [(b, p) for b, p in sorted(pointer.items())] + [(-1, name)]
