@@ -12,8 +12,8 @@ evenly over all vertices. One round maps ranks ``r`` to::
 Execution: edges are reduced to ``(src, dst, multiplicity)``, partitioned by source
 and cached once, so every round shuffles only the rank table (one row per vertex) and
 the contributions, which are summed per target before their shuffle. Each round's
-ranks are written to the shared checkpoint folder and read back, so the plan does not
-grow with the rounds and a lost executor costs at most the current round. Only a few
+ranks are checkpointed into the shared checkpoint folder, so the plan does not grow
+with the rounds and a lost executor costs at most the current round. Only a few
 scalars per round (change measures and dangling mass) reach the driver, through an
 ``Observation``.
 """
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import format_rank_state
-from quarry.session import work_dir
+from quarry.session import checkpoint_root
 
 DAMPING = 0.85
 
@@ -156,7 +156,6 @@ class PageRankRun:
 def iterate(
     graph: LinkGraph,
     ranks: DataFrame,
-    state_dir: str,
     start_round: int = 0,
     tol: float = 0.001,
     criterion: str = "truncated",
@@ -170,14 +169,17 @@ def iterate(
 
     ``criterion='truncated'`` stops when ``sum(floor(1000 |r' - r|)) / (1000 N)`` is
     below ``tol``; ``criterion='l1'`` stops when ``sum |r' - r|`` is below ``tol``.
-    Each round's ranks are written below ``state_dir`` and read back. ``on_round`` is
-    called with ``(round, DataFrame of id, outdeg, rank)`` after each round is saved.
-    ``stop_after`` ends the run early (unconverged) after that round number. After
-    ``max_rounds`` the last ranks are returned, or an error raised with ``fail_at_limit``.
+    Each round is one job: an eager checkpoint into the session's shared checkpoint
+    folder, which cuts the lineage, keeps the rank table's partitioning for the next
+    round, and reports the round's change measures through an ``Observation``.
+    ``on_round`` is called with ``(round, DataFrame of id, outdeg, rank)`` after each
+    round. ``stop_after`` ends the run early (unconverged) after that round number.
+    After ``max_rounds`` the last ranks are returned, or an error raised with
+    ``fail_at_limit``.
     """
     if criterion not in ("truncated", "l1"):
         raise ValueError("criterion must be 'truncated' or 'l1'")
-    spark = ranks.sparkSession
+    checkpoint_root(ranks.sparkSession)
     mass = dangling_mass(ranks, graph)
     history = []
     current = ranks
@@ -193,17 +195,15 @@ def iterate(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("l1"),
             F.sum(F.when(F.col("outdeg") == 0, F.col("rank")).otherwise(0.0)).alias("dangling"),
         )
-        path = f"{state_dir}/round={rnd:04d}"
-        nxt.select("id", "outdeg", "rank").write.mode("overwrite").parquet(path)
+        current = nxt.select("id", "outdeg", "rank").checkpoint(eager=True)
         got = obs.get
         total = int(got["total"] or 0)
         l1 = float(got["l1"] or 0.0)
         mass = float(got["dangling"] or 0.0)
         mean = total / (1000.0 * graph.n)
         history.append((rnd, total, mean, l1))
-        current = spark.read.parquet(path)
         if on_round is not None:
-            on_round(rnd, spark.read.parquet(path))
+            on_round(rnd, current)
         done = mean < tol if criterion == "truncated" else l1 < tol
         if done or (stop_after is not None and rnd >= stop_after):
             return PageRankRun(current.select("id", "rank"), rnd, done, total, mean, l1, history)
@@ -220,17 +220,9 @@ def pagerank(
     tol: float = 0.001,
     criterion: str = "truncated",
     max_rounds: int = 100,
-    state_dir: str | None = None,
 ) -> PageRankRun:
     """PageRank from ``init`` until the chosen change measure drops below ``tol``."""
-    return iterate(
-        graph,
-        initial_ranks(graph, init),
-        state_dir or work_dir(spark, "pagerank"),
-        tol=tol,
-        criterion=criterion,
-        max_rounds=max_rounds,
-    )
+    return iterate(graph, initial_ranks(graph, init), tol=tol, criterion=criterion, max_rounds=max_rounds)
 
 
 def rank_delta(first: DataFrame, second: DataFrame, n: int) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import friends as fof
 from quarry.operators import pagerank as pr
-from quarry.session import work_dir
 from quarry.sources import read_table
 
 
@@ -76,10 +75,9 @@ def pagerank_step(spark: SparkSession, folder: str) -> DataFrame:
 def rank_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Truncated change between PageRank rounds 1 and 2 from rank 1.0."""
     graph = link_graph(spark, folder)
-    state = _state(spark)
-    pr.iterate(graph, pr.initial_ranks(graph, 1.0), state, stop_after=2, tol=-1.0)
-    first = spark.read.parquet(f"{state}/round=0001")
-    second = spark.read.parquet(f"{state}/round=0002")
+    start = pr.initial_ranks(graph, 1.0)
+    first = pr.step(start, graph, pr.dangling_mass(start, graph)).select("id", "outdeg", "rank").checkpoint()
+    second = pr.step(first, graph, pr.dangling_mass(first, graph)).select("id", "rank")
     return pr.rank_delta(first, second, graph.n)
 
 
@@ -106,10 +104,6 @@ def format_rank_state(spark: SparkSession, folder: str) -> DataFrame:
     return pr.rank_state(ranks, graph)
 
 
-def _state(spark: SparkSession) -> str:
-    return work_dir(spark, "pagerank")
-
-
 
 # DuckDB statements stating the same results, used as independent checks.
 _FRIEND_EDGES_SQL = r"""

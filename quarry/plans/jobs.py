@@ -227,7 +227,7 @@ def pagerank_job(
 
 def _run_rounds(spark, graph, ranks, state_dir, start, tol, max_rounds, stop_after) -> pr.PageRankRun:
     run = pr.iterate(
-        graph, ranks, f"{state_dir}/ranks", start_round=start, tol=tol, max_rounds=max_rounds,
+        graph, ranks, start_round=start, tol=tol, max_rounds=max_rounds,
         stop_after=stop_after, on_round=_state_writer(graph, state_dir), fail_at_limit=True,
     )
     progress = spark.createDataFrame(
