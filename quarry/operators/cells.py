@@ -117,11 +117,19 @@ def visible_puts(
         | (F.coalesce(F.col("_ver_hit"), F.lit(False)) & equal_applies)
         | (F.coalesce(F.col("_fam_hit"), F.lit(False)) & equal_applies)
     )
+    by_kind = {
+        "del_row": F.coalesce(F.col("ts") <= bound("del_row"), F.lit(False)),
+        "del_column": F.coalesce(F.col("ts") <= bound("del_column"), F.lit(False)),
+        "del_version": F.coalesce(F.col("_ver_hit"), F.lit(False)) & equal_applies,
+        "del_family_version": F.coalesce(F.col("_fam_hit"), F.lit(False)) & equal_applies,
+    }
+    hidden_by = F.coalesce(*[F.when(flag, F.lit(kind)) for kind, flag in by_kind.items()])
     out = joined.select(
         "seq", *COLUMN, "ts", "value", "max_versions", "keep_deleted",
         F.coalesce(hidden, F.lit(False)).alias("hidden"),
+        hidden_by.alias("hidden_by"),
     )
-    return out if with_hidden else out.where(~F.col("hidden")).drop("hidden")
+    return out if with_hidden else out.where(~F.col("hidden")).drop("hidden", "hidden_by")
 
 
 def retained_versions(cells: DataFrame, policy: DataFrame, as_of: int | None = None) -> DataFrame:
@@ -443,3 +451,34 @@ def loaded_cells(cell_rows: DataFrame, ts: int, first_seq: int) -> DataFrame:
         F.lit("put").alias("kind"),
         "value",
     )
+
+
+def audit_puts(cells: DataFrame, policy: DataFrame) -> DataFrame:
+    """What reads make of every distinct put: ``seq, row_key, family, qualifier, ts,
+    status, version``.
+
+    ``status`` is ``newest`` or ``retained`` (with its ``version``), ``beyond_limit``
+    (visible but past the family's version limit), ``hidden_by_<marker kind>`` (the
+    first of row, column, version and family-version deletes that hides it),
+    ``superseded`` (a higher ``seq`` wrote the same cell at the same version) or
+    ``unknown_family``. Retained versions come from the bounded top-k window, and
+    everything else is a join on ``seq``, so no column's history is sorted in one task.
+    """
+    puts = unique_writes(cells).where(F.col("kind") == "put").select("seq", *COLUMN, "ts")
+    flagged = visible_puts(cells, policy, with_hidden=True).select("seq", "hidden", "hidden_by")
+    kept = retained_versions(cells, policy).select("seq", "version")
+    known = _policy(policy).select("family", F.lit(True).alias("_known"))
+    joined = (
+        puts.join(known, "family", "left")
+        .join(flagged, "seq", "left")
+        .join(kept, "seq", "left")
+    )
+    status = (
+        F.when(F.col("_known").isNull(), F.lit("unknown_family"))
+        .when(F.col("hidden").isNull(), F.lit("superseded"))
+        .when(F.col("hidden"), F.concat(F.lit("hidden_by_"), F.col("hidden_by")))
+        .when(F.col("version") == 1, F.lit("newest"))
+        .when(F.col("version").isNotNull(), F.lit("retained"))
+        .otherwise(F.lit("beyond_limit"))
+    )
+    return joined.select("seq", *COLUMN, "ts", status.alias("status"), "version")

@@ -184,6 +184,12 @@ def alter_families(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def cell_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct put of the log with what reads make of it (newest, retained,
+    beyond the version limit, hidden and by which delete, superseded, unknown family)."""
+    return ops.audit_puts(_log(spark, folder), _policy(spark, folder))
+
+
 def retain_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The log without writes no read can see: version limits applied, deleted cells purged."""
     return ops.compact(_log(spark, folder), _policy(spark, folder))

@@ -117,3 +117,33 @@ def test_compaction_keeps_reads(spark, data_root, which):
     assert rows_of(ops.scan_latest(compacted, policy)) == rows_of(ops.scan_latest(log, policy))
     assert rows_of(ops.get_versions(compacted, policy)) == rows_of(ops.get_versions(log, policy))
     assert compacted.count() < ops.scan_raw(log).count()
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_audit_agrees_with_reads(spark, data_root, which):
+    folder = os.path.join(data_root, which)
+    log, policy = plans._log(spark, folder), plans._policy(spark, folder)
+    audit = ops.audit_puts(log, policy).cache()
+    statuses = {r.status for r in audit.select("status").distinct().collect()}
+    assert statuses <= {
+        "newest", "retained", "beyond_limit", "superseded", "unknown_family", "hidden_by_del_row",
+        "hidden_by_del_column", "hidden_by_del_version", "hidden_by_del_family_version",
+    }
+    assert audit.count() == ops.scan_raw(log).where("kind = 'put'").count()
+    newest = audit.where("status = 'newest'").select("row_key", "family", "qualifier", "ts")
+    assert rows_of(newest) == rows_of(ops.scan_latest(log, policy).select("row_key", "family", "qualifier", "ts"))
+    kept = audit.where("status in ('newest', 'retained')").select("row_key", "family", "qualifier", "ts", "version")
+    assert rows_of(kept) == rows_of(ops.get_versions(log, policy).select("row_key", "family", "qualifier", "ts", "version"))
+    compacted_puts = {r.seq for r in ops.compact(log, policy).where("kind = 'put'").collect()}
+    keep_deleted = {r.family for r in policy.where("keep_deleted").collect()}
+    expected = {
+        r.seq for r in audit.collect()
+        if r.status in ("newest", "retained") or (r.status.startswith("hidden_by_") and r.family in keep_deleted)
+    }
+    assert compacted_puts == expected
+
+
+def test_audit_fixture(log, policy):
+    got = {r.seq: r.status for r in ops.audit_puts(log, policy).collect()}
+    assert got[4] == "newest" and got[2] == "retained" and got[9] == "hidden_by_del_family_version"
+    assert got[11] == "hidden_by_del_row" and got[8] == "newest"
