@@ -156,12 +156,17 @@ class LatestCellTable:
     identified by ``seq``), so re-resolving the rows of one batch reads only their
     buckets: Spark prunes the others from the join with the batch's keys. The newest
     table is versioned per bucket: a merge rewrites only the buckets the batch touches,
-    under a new folder ``root/latest/v=<name>-<id>/bucket=<b>``, then replaces the small pointer table
-    ``root/current`` (one row per bucket and its current folder, plus the name of the
-    last merged batch). Readers follow the pointer, so they see whole merges only.
+    under a new folder ``root/latest/v=<name>-<id>/bucket=<b>``, then replaces the small
+    pointer table ``root/current`` (one row per bucket and its current folder, plus the
+    name of the last merged batch). Readers follow the pointer, so they see whole
+    merges only.
     """
 
-    def __init__(self, spark: SparkSession, root: str, policy: DataFrame, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, policy: DataFrame, buckets: int = 16):
+        """``buckets`` is fixed for the table's life. Every bucket a batch touches is
+        re-read and rewritten, so size it to the table: a few buckets for a log of
+        millions of writes, thousands for a log of many terabytes, so that a batch
+        touches only a small share of them."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.policy = policy
