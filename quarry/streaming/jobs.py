@@ -4,8 +4,8 @@ Each job reads a folder of Parquet files as a stream (new files are new input),
 its running state in Spark's checkpointed state store or in versioned tables, and can
 be stopped and restarted from its checkpoint without counting anything twice: the
 file source records which files each micro-batch took, a re-run batch recomputes the
-same output, and every sink write is keyed by the batch id so a repeat replaces rather
-than adds.
+same output, and every sink write carries its batch id and only appends, so a repeated
+batch adds identical rows that readers take once. Nothing is ever deleted.
 
 - Word counts: a streaming ``groupBy(word).count()`` in update mode; each batch's
   changed totals land in ``changes/batch=<id>`` and the current count of a word is the
@@ -20,6 +20,7 @@ than adds.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +61,7 @@ def start_word_count(
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(
             f"{state_dir}/changes/batch_id={batch_id}"
         )
 
@@ -97,12 +98,12 @@ def start_hottest_days(
     )
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("reason").isNotNull()).select("line_id", "line", "reason").write.mode("overwrite").parquet(
+        batch.where(F.col("reason").isNotNull()).select("line_id", "line", "reason").write.mode("append").parquet(
             f"{state_dir}/quarantine/batch_id={batch_id}"
         )
 
     def maxima(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(
             f"{state_dir}/daily/batch_id={batch_id}"
         )
 
@@ -173,8 +174,11 @@ class LatestCellTable:
         self.buckets = buckets
 
     def _pointer(self) -> tuple[dict[int, str], str | None]:
+        """The newest pointer snapshot; snapshots are only ever appended."""
         try:
-            rows = self.spark.read.parquet(f"{self.root}/current").collect()
+            snapshots = self.spark.read.parquet(f"{self.root}/current")
+            newest = snapshots.agg(F.max("version")).first()[0]
+            rows = snapshots.where(F.col("version") == newest).collect()
         except Exception:
             return {}, None
         applied = next((r.path for r in rows if r.bucket < 0), None)
@@ -233,7 +237,7 @@ class LatestCellTable:
         # batch id is reused after a restart without its checkpoint.
         target = f"{self.root}/latest/v={name}-{uuid.uuid4().hex[:8]}"
         kept.unionByName(redone).withColumn("bucket", self._bucket()).repartition("bucket").write.mode(
-            "overwrite"
+            "errorifexists"
         ).partitionBy("bucket").parquet(target)
         written = self._bucket_folders(target)
         for b in buckets:
@@ -241,10 +245,11 @@ class LatestCellTable:
                 pointer[b] = f"{target}/bucket={b}"
             else:
                 pointer.pop(b, None)
-        rows = [(b, p) for b, p in sorted(pointer.items())] + [(-1, name)]
-        self.spark.createDataFrame(rows, "bucket int, path string").coalesce(1).write.mode("overwrite").parquet(
-            f"{self.root}/current"
-        )
+        stamp = time.time_ns()
+        rows = [(stamp, b, p) for b, p in sorted(pointer.items())] + [(stamp, -1, name)]
+        self.spark.createDataFrame(rows, "version long, bucket int, path string").coalesce(1).write.mode(
+            "append"
+        ).parquet(f"{self.root}/current")
         touched.unpersist()
         batch.unpersist()
         return True
