@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import text_slices
+from quarry.llm.batches import text_slices, utf8
 from quarry.llm.components import components
 from quarry.llm.shingles import mix, shingle_sets
 from quarry.session import work_dir
@@ -26,7 +26,9 @@ from quarry.sources import read_table
 
 BANDS = 32
 PER_BAND = 2  # hash functions, each with a minimum and a maximum
+SHARED = 2  # at an overlap of three quarters, one pair in ten thousand shares fewer bands
 LIKE, OF = 75, 100
+BROADCAST_ROWS = 1_000_000
 
 SEEDS = mix(np.arange(1, BANDS * PER_BAND + 1, dtype=np.uint64))
 
@@ -42,8 +44,8 @@ def signatures(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _describe(texts: pa.Array) -> pa.Array:
-    """Node (a digest of the shingle set), set size and bands of each text."""
-    nodes, sizes, bands = [], [], []
+    """A digest of the shingle set, its size and the bands of each text."""
+    sets, sizes, bands = [], [], []
     for data, offsets in text_slices(texts):
         hashes, first = shingle_sets(data, offsets)
         count = np.diff(first)
@@ -55,14 +57,14 @@ def _describe(texts: pa.Array) -> pa.Array:
             found[full] = signatures(hashes, starts)
             sums[full, 0] = np.add.reduceat(mix(hashes), starts[:-1])
             sums[full, 1] = np.add.reduceat(mix(hashes ^ SEEDS[0]), starts[:-1])
-        nodes += [x.tobytes() for x in sums]
+        sets += [x.tobytes() for x in sums]
         sizes.append(count)
         bands.append(found)
     flat = np.concatenate(bands).view(np.int64).ravel() if bands else np.zeros(0, np.int64)
-    ends = np.arange(len(nodes) + 1, dtype=np.int32) * BANDS
+    ends = np.arange(len(sets) + 1, dtype=np.int32) * BANDS
     return pa.StructArray.from_arrays(
-        [pa.array(nodes, pa.binary()), pa.array(np.concatenate(sizes) if sizes else [], pa.int32()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-        ["node", "size", "bands"],
+        [pa.array(sets, pa.binary()), pa.array(np.concatenate(sizes) if sizes else [], pa.int32()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
+        ["set", "size", "bands"],
     )
 
 
@@ -70,25 +72,57 @@ def _alike(left: pa.Array, right: pa.Array) -> pa.Array:
     """Whether the full shingle sets of two texts overlap enough."""
     found = []
     for a, b in zip(left, right, strict=True):
-        sets = [next(iter([shingle_sets(*part)[0] for part in text_slices(pa.array([x.as_py()]))])) for x in (a, b)]
-        both = len(np.intersect1d(*sets, assume_unique=True))
-        found.append(bool(OF * both >= LIKE * (len(sets[0]) + len(sets[1]) - both)))
+        one, other = (shingle_sets(*utf8(pa.array([x.as_py()], pa.string())))[0] for x in (a, b))
+        both = len(np.intersect1d(one, other, assume_unique=True))
+        found.append(OF * both >= LIKE * (len(one) + len(other) - both))
     return pa.array(found, pa.bool_())
 
 
+def _sized(keys: DataFrame) -> DataFrame:
+    """Narrow rows to join with wide ones: sent to all tasks if they are few, else shuffled."""
+    keys = keys.checkpoint()
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of nodes whose shingle sets overlap enough."""
-    wanted = pairs.select(F.col("a").alias("_node")).unionAll(pairs.select(F.col("b").alias("_node"))).distinct()
-    texts = texts.join(wanted, "_node", "left_semi")
-    sides = pairs.join(texts.select(F.col("_node").alias("b"), F.col("_text").alias("_right")), "b")
-    sides = sides.join(texts.select(F.col("_node").alias("a"), F.col("_text").alias("_left")), "a")
-    return sides.where(F.arrow_udf(_alike, "boolean")("_left", "_right")).select("a", "b")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = texts.join(_sized(wanted), "node", "left_semi")
+    sides = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
+    sides = sides.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
+    return sides.where(F.arrow_udf(_alike, "boolean")("left", "right")).select("a", "b").checkpoint()
 
 
 def _sizes_allow(a: str, b: str) -> F.Column:
     return OF * F.least(a, b) >= LIKE * F.greatest(a, b)
 
 
+def _linked(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of all nodes that are linked with another.
+
+    ``nodes`` has ``node``, ``size`` and ``bands``; ``texts`` has ``node`` and ``text``. Pairs
+    need ``SHARED`` bands in common, which few unlike ones have.
+    """
+    members = nodes.select("node", "size", F.explode("bands").alias("band")).repartition("band")
+    leaders = members.groupBy("band").agg(F.min(F.struct("node", "size")).alias("lead"), F.count("*").alias("n")).where("n > 1")
+    members = members.join(leaders, "band").select("band", "node", "size", "lead").checkpoint()
+    led = members.where((F.col("node") != F.col("lead.node")) & _sizes_allow("size", "lead.size"))
+    led = led.groupBy(F.col("lead.node").alias("a"), F.col("node").alias("b")).count().where(F.col("count") >= SHARED).select("a", "b").checkpoint()
+    groups = components(_confirmed(led, texts))
+
+    placed = members.select("band", "node", "size").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    shares = placed.groupBy("band", "component").count().groupBy("band").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("n"))
+    apart = placed.join(shares.where("n > 1").select("band", "main"), "band")
+    one = apart.select("band", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("a_in"), F.col("component") == F.col("main"))
+    one = one.toDF("band", "a", "a_size", "a_in", "a_main")
+    other = apart.where("component != main").select("band", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("b_in"))
+    once = F.col("a_main") | (F.col("a") < F.col("b"))
+    between = one.join(other, "band").where((F.col("a_in") != F.col("b_in")) & once & _sizes_allow("a_size", "b_size"))
+    between = between.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).count().where(F.col("count") >= SHARED)
+    between = between.select("a", "b").join(led, ["a", "b"], "left_anti").checkpoint()
+    return components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).unionAll(_confirmed(between, texts)))
+
+
 def with_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``kept`` to every row.
 
@@ -97,46 +131,36 @@ def with_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     have no shingles and are linked with nothing. Rows with equal ids are separate
     documents; a NULL id never names a group that has another. Columns of these three names
     are replaced.
+
+    The rows are written once and texts are shuffled only where a link is in question.
     """
     spark = docs.sparkSession
-    describe = F.arrow_udf(_describe, "node binary, size int, bands array<bigint>")
     plain = docs.drop("n_shingles", "component_id", "kept")
-    described = plain.withColumn("_found", describe(F.col(text_col))).withColumns({"_node": F.col("_found.node"), "_size": F.col("_found.size"), "_bands": F.col("_found.bands"), "_row": F.monotonically_increasing_id()})
+    describe = F.arrow_udf(_describe, "set binary, size int, bands array<bigint>")
     path = work_dir(spark, "near-duplicates")
-    described.drop("_found").write.parquet(path)
+    plain.withColumn("_found", describe(F.col(text_col))).withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     rows = spark.read.parquet(path)
 
-    chosen = rows.where("_size > 0").groupBy("_node").agg(F.min("_row").alias("_row"))
-    texts = rows.select("_row", "_node", F.col(text_col).alias("_text")).join(chosen.select("_row"), "_row", "left_semi").drop("_row")
-    nodes = rows.select("_row", "_node", "_size", "_bands").join(chosen.select("_row"), "_row", "left_semi")
-    members = nodes.select("_node", "_size", F.explode("_bands").alias("band"))
-    leaders = members.groupBy("band").agg(F.min(F.struct("_node", "_size")).alias("lead"), F.count("*").alias("n")).where("n > 1")
-    members = members.join(leaders, "band").select("band", "_node", "_size", "lead").checkpoint()
-
-    led = members.where((F.col("_node") != F.col("lead._node")) & _sizes_allow("_size", "lead._size")).select(F.col("lead._node").alias("a"), F.col("_node").alias("b")).distinct()
-    links = _confirmed(led, texts).checkpoint()
-    groups = components(links)
-
-    placed = members.select("band", "_node", "_size").join(groups.withColumnRenamed("node", "_node"), "_node", "left").withColumn("component", F.coalesce("component", "_node"))
-    shares = placed.groupBy("band", "component").count().groupBy("band").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("n")).where("n > 1")
-    apart = placed.join(shares.select("band", "main"), "band").checkpoint()
-    one = apart.select("band", F.col("_node").alias("a"), F.col("_size").alias("a_size"), F.col("component").alias("a_in"))
-    other = apart.where("component != main").select("band", F.col("_node").alias("b"), F.col("_size").alias("b_size"), F.col("component").alias("b_in"))
-    between = one.join(other, "band").where((F.col("a_in") != F.col("b_in")) & _sizes_allow("a_size", "b_size"))
-    between = between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(led, ["a", "b"], "left_anti")
-    more = _confirmed(between, texts).checkpoint()
-    groups = components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).unionAll(more))
-
-    grouped = rows.join(groups.withColumnRenamed("node", "_node"), "_node", "left")
-    key = F.when(F.col("_size") > 0, F.coalesce("component", "_node")).otherwise(F.concat(F.lit("row").cast("binary"), F.col("_row").cast("string").cast("binary")))
-    grouped = grouped.withColumn("_group", key)
-    first = grouped.groupBy("_group").agg(F.min(F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.col("_row").alias("row"))).alias("_first"))
-    return grouped.join(first, "_group").select(
-        *[F.col(c) for c in plain.columns], F.col("_size").cast("long").alias("n_shingles"), F.col("_first.id").alias("component_id"), (F.col("_row") == F.col("_first.row")).alias("kept")
+    narrow = rows.select(F.col("_row").alias("row"), F.col(id_col).alias("id"), F.col("_found.set").alias("set"), F.col("_found.size").alias("size")).where("size > 0")
+    best = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row")).alias("best")
+    sets = narrow.groupBy("set").agg(F.min("row").alias("node"), F.count("*").alias("n"), best).checkpoint()
+    firsts = _sized(sets.select("node"))
+    node = F.col("_row").alias("node")
+    nodes = rows.select(node, F.col("_found.size").alias("size"), F.col("_found.bands").alias("bands")).join(firsts, "node", "left_semi")
+    groups = _linked(nodes, rows.select(node, F.col(text_col).alias("text")))
+
+    placed = sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    shared = placed.groupBy("component").agg(F.min("best").alias("best"), F.sum("n").alias("n")).where("n > 1").select("component", "best")
+    owners = placed.select("set", "component").join(shared, "component").select("set", "best")
+    decided = narrow.join(owners, "set").select(F.col("row").alias("_row"), F.col("best.id").alias("_id"), (F.col("row") == F.col("best.row")).alias("_kept"))
+    return rows.join(_sized(decided), "_row", "left").select(
+        *[F.col(c) for c in plain.columns],
+        F.col("_found.size").cast("long").alias("n_shingles"),
+        F.when(F.col("_kept").isNull(), F.col(id_col)).otherwise(F.col("_id")).alias("component_id"),
+        F.coalesce("_kept", F.lit(True)).alias("kept"),
     )
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, and which one of each group to keep."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return with_duplicate_groups(docs).drop("text")
+    return with_duplicate_groups(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
