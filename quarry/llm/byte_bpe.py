@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding from a rank file.
 
 Merging pairs by rank is replaced by a search over whole tokens. An automaton over all
-tokens finds those that start at each byte; the longest is tried first. A sequence of
+tokens finds the longest one that starts at a byte; it is tried first, then shorter ones. A sequence of
 tokens is the result of merging exactly if merging the bytes of every two neighbours gives
 those two tokens again, so a token is accepted when it is compatible with the one before
 it and the search steps back when none is. Compatibility is remembered per pair.
@@ -37,7 +37,7 @@ class ByteBpe:
         self.automaton = ahocorasick.Automaton()
         for token in self.ranks:
             self.automaton.add_word(token, len(token))
-        self.automaton.make_automaton()
+        self.longest = max(map(len, self.ranks))
         self.pairs: dict[tuple[str, str], bool] = {}
         self.edges: dict[str, tuple[list, list] | None] = {}
         self.table = PieceTable(lambda words: [self._word(x) for x in words], split)
@@ -85,30 +85,28 @@ class ByteBpe:
         """The tokens of one match of the split pattern, given as Latin-1 characters."""
         if text in self.ranks and self._edges(text):
             return [text]
-        longest = {end - size: size for end, size in self.automaton.iter(text)}  # later ends are longer
-        pairs, ranks, size = self.pairs, self.ranks, len(text)
+        pairs, ranks, size, longest = self.pairs, self.ranks, len(text), self.automaton.longest_prefix
         found: list[str] = []
         closed: set[int] = set()  # positions from which the rest has no encoding
-        at, token = 0, text[: longest[-1]]
+        at, last, rest = 0, "", text[: self.longest]
+        token = rest[: longest(rest)]
         while at < size:
             while token:
-                end = at + len(token)
-                if end not in closed and token in ranks:
-                    if not found:
-                        fits = self._edges(token) is not None
-                    elif (fits := pairs.get((found[-1], token))) is None:
-                        fits = pairs[found[-1], token] = self._compatible(found[-1], token)
+                if token in ranks and (end := at + len(token)) not in closed:
+                    if (fits := pairs.get((last, token))) is None:
+                        fits = pairs[last, token] = self._compatible(last, token) if last else self._edges(token) is not None
                     if fits:
                         break
                 token = token[:-1]
             if token:
                 found.append(token)
-                at = end
-                token = text[at : at + longest[at - 1]] if at < size else ""
+                at, last, rest = end, token, text[end : end + self.longest]
+                token = rest[: longest(rest)]
             else:
                 closed.add(at)
-                token = found.pop()
-                at -= len(token)
+                token = found.pop()[:-1]
+                last = found[-1] if found else ""
+                at -= len(token) + 1
         return found
 
     def _word(self, word: str) -> bytes:

@@ -6,7 +6,7 @@ that share a band are candidates, and a link needs the shingle sets themselves t
 by three quarters.
 
 Documents with equal sets are one node throughout, so a group of copies costs no more than
-its size. Within a band, every node is first compared with one leader. What that connects
+its size. Within a band, every node is first compared with a few leaders. What that connects
 needs no further comparison; only nodes of a band that are still apart are compared with
 each other, which finds the links that the leaders missed.
 """
@@ -97,29 +97,44 @@ def _sizes_allow(a: str, b: str) -> F.Column:
     return OF * F.least(a, b) >= LIKE * F.greatest(a, b)
 
 
+def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the bands whose nodes are in several components, and each band's largest."""
+    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    shares = placed.groupBy("band", "component").count().groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
+    return placed.join(shares.where("n > 1").select("band", "main"), "band")
+
+
 def _linked(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all nodes that are linked with another.
 
-    ``nodes`` has ``node``, ``size`` and ``bands``; ``texts`` has ``node`` and ``text``. Pairs
-    need ``SHARED`` bands in common, which few unlike ones have.
+    ``nodes`` has ``node``, ``size`` and ``bands``; ``texts`` has ``node`` and ``text``. While
+    a tenth of its pairs are links, each round draws another leader from the largest component
+    of every band and compares the band's other components with it. What then is still apart is
+    compared node by node, if it has ``SHARED`` bands in common, as few unlike pairs have.
     """
     members = nodes.select("node", "size", F.explode("bands").alias("band")).repartition("band")
-    leaders = members.groupBy("band").agg(F.min(F.struct("node", "size")).alias("lead"), F.count("*").alias("n")).where("n > 1")
-    members = members.join(leaders, "band").select("band", "node", "size", "lead").checkpoint()
-    led = members.where((F.col("node") != F.col("lead.node")) & _sizes_allow("size", "lead.size"))
-    led = led.groupBy(F.col("lead.node").alias("a"), F.col("node").alias("b")).count().where(F.col("count") >= SHARED).select("a", "b").checkpoint()
-    groups = components(_confirmed(led, texts))
-
-    placed = members.select("band", "node", "size").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    shares = placed.groupBy("band", "component").count().groupBy("band").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("n"))
-    apart = placed.join(shares.where("n > 1").select("band", "main"), "band")
-    one = apart.select("band", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("a_in"), F.col("component") == F.col("main"))
-    one = one.toDF("band", "a", "a_size", "a_in", "a_main")
+    crowded = members.groupBy("band").count().where("count > 1").select("band")
+    members = members.join(crowded, "band").select("band", "node", "size").checkpoint()
+    tried = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    groups, number, found = components(tried), 0, True
+    while found:
+        apart = _placed(members, groups)
+        drawn = F.min_by(F.struct("node", "size"), F.xxhash64("node", F.lit(number)))
+        leaders = apart.where("component = main").groupBy("band").agg(drawn.alias("lead"))
+        led = apart.where("component != main").join(leaders, "band").where(_sizes_allow("size", "lead.size"))
+        led = led.select(F.least("lead.node", "node").alias("a"), F.greatest("lead.node", "node").alias("b")).distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
+        more = _confirmed(led, texts)
+        found, number = 10 * more.count() > led.count(), number + 1
+        tried = tried.unionAll(led)
+        groups = components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).unionAll(more))
+
+    apart = _placed(members, groups)
+    one = apart.select("band", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("a_in"), (F.col("component") == F.col("main")).alias("a_main"))
     other = apart.where("component != main").select("band", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("b_in"))
     once = F.col("a_main") | (F.col("a") < F.col("b"))
     between = one.join(other, "band").where((F.col("a_in") != F.col("b_in")) & once & _sizes_allow("a_size", "b_size"))
     between = between.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).count().where(F.col("count") >= SHARED)
-    between = between.select("a", "b").join(led, ["a", "b"], "left_anti").checkpoint()
+    between = between.select("a", "b").join(tried, ["a", "b"], "left_anti").checkpoint()
     return components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).unionAll(_confirmed(between, texts)))
 
 

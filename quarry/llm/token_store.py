@@ -10,7 +10,6 @@ them. Spark's commit protocol makes a rewritten block replace a lost one.
 from __future__ import annotations
 
 import os
-import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, Split
 
 from quarry.llm.elias_fano import EliasFano
 from quarry.llm.pieces import PieceTable
@@ -29,7 +29,6 @@ from quarry.session import work_dir
 from quarry.sources import read_table
 
 BLOCK_IDS = 1 << 20
-LINE_WORD = re.compile(r" ?\S+\Z").match
 BLOCKS = "shard int, first long, doc_ids array<bigint>, n_ids long, id_bytes int, ends binary, ids binary"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
@@ -40,20 +39,22 @@ def _piece_table(definition: str) -> PieceTable:
     tokenizer.encode_special_tokens = True
 
     line_end = tokenizer.encode("\n", add_special_tokens=False).ids[0]
+    # words are matches of the split pattern already, so only line ends are left to split at
+    tokenizer.pre_tokenizer = Sequence([Split("\n", "isolated"), ByteLevel(add_prefix_space=False, use_regex=False)])
+    plain = Tokenizer.from_str(definition)
+    plain.encode_special_tokens = True
 
     def encode(words: list[str]) -> list[bytes]:
-        # a line end is a match of its own, so words without one keep their ids when set in lines
-        found, lines = dict.fromkeys(words, b""), [x for x in words if LINE_WORD(x)]
-        for low in range(0, len(lines), 5000):
-            ids = np.array(tokenizer.encode("\n".join(lines[low : low + 5000]), add_special_tokens=False).ids, "<u4")
+        found = {x: struct.pack(f"<{len(ids)}I", *ids) for x in words if "\n" in x for ids in [plain.encode(x, add_special_tokens=False).ids]}
+        lines = [x for x in words if "\n" not in x]
+        for low in range(0, len(lines), 1000):
+            part = lines[low : low + 1000]
+            ids = np.array(tokenizer.encode_batch_fast(["\n".join(part)], add_special_tokens=False)[0].ids, "<u4")
             data, ends = ids.tobytes(), [*np.flatnonzero(ids == line_end).tolist(), len(ids)]
             start = 0
-            for word, end in zip(lines[low : low + 5000], ends, strict=True):
+            for word, end in zip(part, ends, strict=True):
                 found[word] = data[start * 4 : end * 4]
                 start = end + 1
-        others = [x for x in words if not LINE_WORD(x)]
-        for word, x in zip(others, tokenizer.encode_batch(others, add_special_tokens=False), strict=True):
-            found[word] = struct.pack(f"<{len(x.ids)}I", *x.ids)
         return [found[x] for x in words]
 
     return PieceTable(encode)
