@@ -106,3 +106,12 @@ def format_rank_state(rank: Column | str, links: Column | str) -> Column:
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+def plus_one(digits: Column | str) -> Column:
+    """A string of decimal digits raised by one, whatever its length; leading zeros go."""
+    digits = F.regexp_replace(digits, "^0+(?=.)", "")
+    nines = F.regexp_extract(digits, "9*$", 0)
+    head = F.substring(digits, F.lit(1), F.length(digits) - F.length(nines))
+    last = F.coalesce(F.right(head, F.lit(1)).try_cast("int"), F.lit(0)) + 1
+    return F.concat(F.substring(head, F.lit(1), F.length(head) - 1), last.cast("string"), F.repeat(F.lit("0"), F.length(nines)))

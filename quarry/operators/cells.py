@@ -369,7 +369,10 @@ def alter_families(
     drop: list[str] = (),
     add: dict[str, tuple[int, bool]] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Drop families with their cells and add empty ones; returns ``(cells, policy)``."""
+    """Drop families with their cells and add empty ones; returns ``(cells, policy)``.
+
+    Stored cells of a family that no policy named until now don't come back with it.
+    """
     spark = policy.sparkSession
     kept = policy.select("family", "max_versions", "keep_deleted").where(~F.col("family").isin(list(drop)))
     if add:
@@ -377,6 +380,9 @@ def alter_families(
         extra = spark.createDataFrame(rows, "family string, max_versions int, keep_deleted boolean")
         kept = kept.join(extra.select("family"), "family", "left_anti").unionByName(extra)
     remaining = cells.where(F.col("family").isNull() | ~F.col("family").isin(list(drop)))
+    if add:
+        new = extra.select("family").join(policy.select("family"), "family", "left_anti")
+        remaining = remaining.join(new, "family", "left_anti").select(cells.columns)
     return remaining, kept
 
 

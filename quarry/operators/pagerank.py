@@ -172,8 +172,8 @@ def iterate(
     Each round is one job: an eager checkpoint into the session's shared checkpoint
     folder, which cuts the lineage, keeps the rank table's partitioning for the next
     round, and reports the round's change measures through an ``Observation``.
-    ``on_round`` is called with ``(round, DataFrame of id, outdeg, rank)`` after each
-    round. ``stop_after`` ends the run early (unconverged) after that round number.
+    ``on_round`` is called after each round with its number, the DataFrame of id, outdeg
+    and rank, and the three change measures. ``stop_after`` ends the run early (unconverged) after that round number.
     After ``max_rounds`` the last ranks are returned, or an error raised with
     ``fail_at_limit``.
     """
@@ -203,7 +203,7 @@ def iterate(
         mean = total / (1000.0 * graph.n)
         history.append((rnd, total, mean, l1))
         if on_round is not None:
-            on_round(rnd, current)
+            on_round(rnd, current, total, mean, l1)
         done = mean < tol if criterion == "truncated" else l1 < tol
         if done or (stop_after is not None and rnd >= stop_after):
             return PageRankRun(current.select("id", "rank"), rnd, done, total, mean, l1, history)

@@ -252,11 +252,14 @@ def top_terms(weights: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def approx_document_frequency(terms: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``term, df_estimate``: HyperLogLog++ estimate of distinct post ids per term."""
-    return terms.groupBy("term").agg(
-        F.greatest(F.approx_count_distinct("doc_id", rsd).cast("double"), F.lit(1.0)).alias("df_estimate")
-    )
+def approx_document_frequency(terms: DataFrame, log_size: int = 14) -> DataFrame:
+    """``term, df_estimate``: estimate of distinct post ids per term from a HyperLogLog sketch.
+
+    A sketch of a rare term is a short list and exact; a full one has ``2 ** log_size``
+    registers and is within one or two hundredths.
+    """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("doc_id", log_size))
+    return terms.groupBy("term").agg(F.greatest(estimate.cast("double"), F.lit(1.0)).alias("df_estimate"))
 
 
 def approx_distinct_terms(terms: DataFrame, rsd: float = 0.005) -> DataFrame:

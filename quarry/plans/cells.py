@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import key_slice as slice_of
+from quarry.functions.strings import plus_one
 from quarry.operators import cells as ops
 from quarry.session import work_dir
 from quarry.sources import read_table
@@ -131,7 +132,7 @@ def put_cells(spark: SparkSession, folder: str) -> DataFrame:
     puts = ages.select(
         ops.fresh_seq(seq).alias("seq"), "row_key", "family", "qualifier",
         F.lit(LOAD_TS).cast("long").alias("ts"),
-        (F.col("value").try_cast("decimal(38,0)") + 1).cast("string").alias("value"),
+        plus_one(F.col("value")).alias("value"),
     )
     return ops.scan_latest(ops.put_cells(log, puts), policy)
 
@@ -318,7 +319,9 @@ LEFT JOIN (SELECT * FROM ({_latest_sql(
 
 PUT_CELLS_SQL = _latest_sql(
     f"""SELECT {_NEXT_SEQ}, row_key, family, qualifier, {LOAD_TS}, 'put',
-               CAST(CAST(value AS DECIMAL(38,0)) + 1 AS VARCHAR)
-        FROM ({SCAN_LATEST_SQL})
-        WHERE family = 'cf1' AND qualifier = 'age' AND regexp_full_match(value, '[0-9]+')"""
+               left(head, greatest(length(head) - 1, 0)) || (coalesce(try_cast(right(head, 1) AS INT), 0) + 1) || repeat('0', nines)
+        FROM (SELECT *, rtrim(digits, '9') AS head, length(digits) - length(rtrim(digits, '9')) AS nines
+              FROM (SELECT *, CASE WHEN ltrim(value, '0') = '' THEN '0' ELSE ltrim(value, '0') END AS digits
+                    FROM ({SCAN_LATEST_SQL})
+                    WHERE family = 'cf1' AND qualifier = 'age' AND regexp_full_match(value, '[0-9]+')))"""
 )

@@ -8,6 +8,7 @@ to overwrite.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,7 +21,7 @@ from quarry.operators import pagerank as pr
 from quarry.operators import text as text_ops
 from quarry.operators import weather as weather_ops
 from quarry.sources import text as io
-from quarry.sources.cell_store import CellStore, read_family
+from quarry.sources.cell_store import CellStore
 
 # Raw line files end lines at LF only, so a stray carriage return stays in the line
 # and is judged by the parser like any other character.
@@ -197,11 +198,15 @@ def friend_recommendation_job(spark: SparkSession, input_path: str, output_path:
 def _state_writer(graph: pr.LinkGraph, state_dir: str):
     links = pr.out_links(graph)
 
-    def write(rnd: int, state: DataFrame) -> None:
+    def write(rnd: int, state: DataFrame, total: int, mean: float, l1: float) -> None:
         lines = state.join(links, "id", "left").select(
             F.concat_ws("\t", "id", format_rank_state("rank", "links")).alias("value")
         )
-        io.write_compressed(lines, f"{state_dir}/text/round={rnd:04d}", "bzip2")
+        folder = f"{state_dir}/text/round={rnd:04d}-{uuid.uuid4().hex[:8]}"
+        io.write_compressed(lines, folder, "bzip2")
+        # the line is written last: a round without one was cut off and is never read
+        done = state.sparkSession.createDataFrame([(f"{rnd}\t{total}\t{mean!r}\t{l1!r}\t{folder}",)], "value string")
+        io.append_lines(done.coalesce(1), f"{state_dir}/progress")
 
     return write
 
@@ -216,7 +221,7 @@ def pagerank_job(
 ) -> pr.PageRankRun:
     """PageRank over link files, saving every round's state as bzip2 text.
 
-    Round ``i`` is written to ``state_dir/text/round=<i>`` as ``id TAB rank TAB links``
+    Round ``i`` is written to ``state_dir/text/round=<i>-<id>`` as ``id TAB rank TAB links``
     lines, with the round's change measures appended to ``state_dir/progress``.
     Raises if ``max_rounds`` pass without convergence; ``stop_after`` ends a run early
     so that :func:`pagerank_resume` can finish it.
@@ -226,15 +231,20 @@ def pagerank_job(
 
 
 def _run_rounds(spark, graph, ranks, state_dir, start, tol, max_rounds, stop_after) -> pr.PageRankRun:
-    run = pr.iterate(
+    return pr.iterate(
         graph, ranks, start_round=start, tol=tol, max_rounds=max_rounds,
         stop_after=stop_after, on_round=_state_writer(graph, state_dir), fail_at_limit=True,
     )
-    progress = spark.createDataFrame(
-        [(f"{r}\t{total}\t{mean!r}\t{l1!r}",) for r, total, mean, l1 in run.history], "value string"
-    )
-    io.append_lines(progress.coalesce(1), f"{state_dir}/progress")
-    return run
+
+
+def last_saved_round(spark: SparkSession, state_dir: str) -> tuple[int, DataFrame]:
+    """Number and state lines of the last round that was written in full."""
+    fields = F.split("value", "\t")
+    done = spark.read.text(f"{state_dir}/progress").select(fields[0].cast("int").alias("round"), fields[4].alias("folder"))
+    last = done.agg(F.max(F.struct("round", "folder"))).first()[0]
+    if last is None:
+        raise FileNotFoundError(f"no finished round below {state_dir}")
+    return last["round"], io.read_compressed(spark, last["folder"], RAW)
 
 
 def pagerank_resume(
@@ -245,15 +255,11 @@ def pagerank_resume(
     The graph is rebuilt from the saved state lines (each names a page's links), so the
     original input is not needed; the round count continues from the saved round.
     """
-    listing = spark.read.format("binaryFile").load(f"{state_dir}/text")
-    last_round = listing.agg(F.max("round")).first()[0]
-    if last_round is None:
-        raise FileNotFoundError(f"no saved PageRank state below {state_dir}/text")
-    saved = io.read_compressed(spark, f"{state_dir}/text/round={int(last_round):04d}")
+    last_round, saved = last_saved_round(spark, state_dir)
     state = pr.parse_rank_state(saved)
     graph = pr.graph_from_adjacency(state.select("id", "links"))
     ranks = state.select("id", "rank")
-    return _run_rounds(spark, graph, ranks, state_dir, int(last_round), tol, max_rounds, None)
+    return _run_rounds(spark, graph, ranks, state_dir, last_round, tol, max_rounds, None)
 
 
 # ---------------------------------------------------------------- bulk load
@@ -268,55 +274,47 @@ def bulk_load_job(
 ) -> DataFrame:
     """Load ``row key TAB url TAB name`` files into a cell store as ``f1`` cells.
 
-    Short lines go to ``quarantine_path`` as ``fields TAB line``. Accepted lines become
+    Short lines go to ``quarantine_path`` as ``line id TAB line``. Accepted lines become
     cells with version ``ts`` and sequence numbers above the store's, rising with the
     line's position in the input; they are written sorted into row-key ranges and
     appended to the store's current version (creating the store if missing). Returns
-    ``row_key, url, name`` as the store now reads them.
+    ``row_key, url, name`` of each key's last accepted line, whatever the store hides.
     """
-    raw = numbered_lines(spark, input_path).cache()
+    raw = numbered_lines(spark, input_path)
     rejected = cell_ops.rejected_load_lines(raw)
-    io.write_lines(rejected.select(F.concat_ws("\t", F.col("fields").cast("string"), "line").alias("value")), quarantine_path)
+    io.write_lines(rejected.select(F.concat_ws("\t", F.col("line_id").cast("string"), "line").alias("value")), quarantine_path)
     store = CellStore(spark, store_root)
     first_seq = cell_ops.next_seq(store.read()) if store.exists() else 1
     cells = cell_ops.loaded_cells(cell_ops.rows_to_cells(raw), ts, first_seq)
     store.append(cells)
-    return loaded_rows(spark, store, raw)
+    return loaded_rows(raw)
 
 
 def numbered_lines(spark: SparkSession, input_path: str) -> DataFrame:
     """``line_id, line``: lines numbered from 1 in file-name order, then file order.
 
-    Lines are numbered within each file, and each file is offset by the line count of
-    the files before it, so no step orders all lines in one task.
+    Lines are numbered within each block of a file that one task reads, and each block is
+    offset by the lines before it, so only one count per block is ever put in order.
     """
     lines = spark.read.option("lineSep", RAW).text(input_path).select(
         F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("_at"),
         F.col("value").alias("line"),
     )
-    in_file = Window.partitionBy("file").orderBy("_at")
-    sizes = lines.groupBy("file").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "file", (F.sum("_n").over(Window.orderBy("file")) - F.col("_n")).alias("_offset")
-    )
-    return (
-        lines.withColumn("_pos", F.row_number().over(in_file))
-        .join(F.broadcast(offsets), "file")
-        .select((F.col("_offset") + F.col("_pos")).cast("long").alias("line_id"), "line")
+    sizes = lines.groupBy("file", "block").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("file", "block")) - F.col("_n")
+    numbered = lines.withColumn("_pos", F.row_number().over(Window.partitionBy("file", "block").orderBy("_at")))
+    return numbered.join(sizes.select("file", "block", before.alias("_offset")), ["file", "block"]).select(
+        (F.col("_offset") + F.col("_pos")).cast("long").alias("line_id"), "line"
     )
 
 
-def loaded_rows(spark: SparkSession, store: CellStore, raw: DataFrame, policy: DataFrame | None = None) -> DataFrame:
-    """``row_key, url, name`` of the loaded keys as the store reads them now."""
-    keys = cell_ops.rows_to_cells(raw).select("row_key").distinct()
-    log = read_family(store, "f1")
-    if policy is None:
-        policy = spark.createDataFrame([("f1", 1, False)], "family string, max_versions int, keep_deleted boolean")
-    latest = cell_ops.get_rows(log, policy, keys)
-    return cell_ops.cells_to_rows(latest, [("f1", "url"), ("f1", "name")]).select(
-        "row_key", F.col("f1_url").alias("url"), F.col("f1_name").alias("name")
-    )
+def loaded_rows(raw: DataFrame) -> DataFrame:
+    """``row_key, url, name`` of the last accepted line of each key."""
+    cells = cell_ops.rows_to_cells(raw)
+    newest = lambda name: F.max_by(F.when(F.col("qualifier") == name, F.col("value")), F.when(F.col("qualifier") == name, F.col("line_id"))).alias(name)
+    return cells.groupBy("row_key").agg(newest("url"), newest("name"))
 
 
 # ---------------------------------------------------------------- compaction

@@ -20,7 +20,7 @@ batch adds identical rows that readers take once. Nothing is ever deleted.
 
 from __future__ import annotations
 
-import time
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.functions import whitespace_words
 from quarry.operators import cells as cell_ops
 from quarry.operators import weather as weather_ops
+from quarry.sources.tables import read_if_present
 
 
 def _source(spark: SparkSession, path: str, schema: str, files_per_batch: int | None) -> DataFrame:
@@ -173,16 +174,18 @@ class LatestCellTable:
         self.policy = policy
         self.buckets = buckets
 
-    def _pointer(self) -> tuple[dict[int, str], str | None]:
-        """The newest pointer snapshot; snapshots are only ever appended."""
-        try:
-            snapshots = self.spark.read.parquet(f"{self.root}/current")
-            newest = snapshots.agg(F.max("version")).first()[0]
-            rows = snapshots.where(F.col("version") == newest).collect()
-        except Exception:
-            return {}, None
+    def _pointer(self) -> tuple[dict[int, str], str | None, int]:
+        """The newest pointer snapshot (folders by bucket, last batch, version); only appended to.
+
+        A table is empty only if its pointer folder doesn't exist; a failed read is raised.
+        """
+        snapshots = read_if_present(self.spark, f"{self.root}/current")
+        if snapshots is None:
+            return {}, None, 0
+        newest = snapshots.agg(F.max("version")).first()[0]
+        rows = snapshots.where(F.col("version") == newest).collect()
         applied = next((r.path for r in rows if r.bucket < 0), None)
-        return {r.bucket: r.path for r in rows if r.bucket >= 0}, applied
+        return {r.bucket: r.path for r in rows if r.bucket >= 0}, applied, newest or 0
 
     def _bucket(self):
         return F.pmod(F.xxhash64("row_key"), F.lit(self.buckets)).cast("int")
@@ -205,13 +208,10 @@ class LatestCellTable:
         """The current newest-version table: ``row_key, family, qualifier, ts, value``."""
         return self._read(sorted(self._pointer()[0].values()))
 
-    def _bucket_folders(self, path: str) -> set[int]:
-        """Buckets that received rows in a written folder (one directory listing)."""
-        jvm = self.spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(path)
-        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [status.getPath().getName() for status in fs.listStatus(folder)]
-        return {int(n.split("=", 1)[1]) for n in names if n.startswith("bucket=")}
+    def _buckets_in(self, path: str) -> set[int]:
+        """Buckets that received rows in a written folder."""
+        written = self.spark.read.schema("row_key string, bucket int").parquet(path)
+        return {r.bucket for r in written.select("bucket").distinct().collect()}
 
     def merge(self, batch: DataFrame, name: str) -> bool:
         """Merge a batch of writes (puts and markers) as version ``name``.
@@ -221,7 +221,7 @@ class LatestCellTable:
         merged again under the same name is skipped; under a new name it changes
         nothing. Returns False when skipped.
         """
-        pointer, applied = self._pointer()
+        pointer, applied, version = self._pointer()
         if applied == name:
             return False
         batch = batch.select(*cell_ops.LOG_COLUMNS).withColumn("bucket", self._bucket()).cache()
@@ -239,14 +239,13 @@ class LatestCellTable:
         kept.unionByName(redone).withColumn("bucket", self._bucket()).repartition("bucket").write.mode(
             "errorifexists"
         ).partitionBy("bucket").parquet(target)
-        written = self._bucket_folders(target)
+        written = self._buckets_in(target)
         for b in buckets:
             if b in written:
                 pointer[b] = f"{target}/bucket={b}"
             else:
                 pointer.pop(b, None)
-        stamp = time.time_ns()
-        rows = [(stamp, b, p) for b, p in sorted(pointer.items())] + [(stamp, -1, name)]
+        rows = [(version + 1, b, p) for b, p in sorted(pointer.items())] + [(version + 1, -1, name)]
         self.spark.createDataFrame(rows, "version long, bucket int, path string").coalesce(1).write.mode(
             "append"
         ).parquet(f"{self.root}/current")
@@ -267,6 +266,8 @@ def start_latest_cells(
     writes = _source(spark, source, schema, files_per_batch)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, f"{batch_id:08d}")
+        # a new checkpoint starts again at batch 0, so its own id is part of the name
+        stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        table.merge(batch, f"{stream}-{batch_id:08d}")
 
     return writes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).start()

@@ -17,11 +17,11 @@ from quarry.session import work_dir
 from quarry.sources import read_table
 
 FRIEND_LINES = [
-    "tom hello hadoop cat",
-    "hello tom hadoop world",
-    "hadoop tom hello world",
-    "cat tom",
-    "world hello hadoop",
+    "ana ben cleo",
+    "ben ana dov",
+    "cleo ana dov eli",
+    "dov ben cleo",
+    "eli cleo",
 ]
 
 
@@ -32,7 +32,7 @@ def lines_df(spark, lines):
 def test_recommend_fixture(spark):
     edges = fof.friend_edges(lines_df(spark, FRIEND_LINES))
     got = {(r.a, r.b): r.mutual for r in fof.recommend_friends(edges).collect()}
-    assert got == {("cat", "hadoop"): 1, ("cat", "hello"): 1, ("tom", "world"): 2}
+    assert got == {("ben", "cleo"): 2, ("ana", "dov"): 2, ("ana", "eli"): 1, ("dov", "eli"): 1}
 
 
 def test_messy_lists(spark):
@@ -63,19 +63,19 @@ def test_friend_sql(spark, data_root, name):
     assert_same(rows_of(getattr(plans, name)(spark, folder)), sql_rows(duck(folder), getattr(plans, f"{name.upper()}_SQL")))
 
 
-LINKS = ["A\tB\tD", "B\tC", "C\tA\tB", "D\tB\tC"]
+LINKS = ["home\tshop\tnews", "shop\thome", "news\tshop\thelp", "help\thome\tnews\tshop"]
 
 
 def test_pagerank_fixture(spark):
     graph = pr.build_graph(lines_df(spark, LINKS))
     run = pr.pagerank(graph, spark)
-    assert run.rounds == 29
+    rounds, expected = graph_oracle.run(LINKS)
+    assert run.rounds == rounds
     got = {r.id: r.rank for r in run.ranks.collect()}
-    for k, v in {"A": 0.1973441, "B": 0.3335388, "C": 0.3742932, "D": 0.1217560}.items():
-        assert math.isclose(got[k], v, abs_tol=1e-7)
+    assert got.keys() == expected.keys() and all(math.isclose(got[k], v, rel_tol=1e-12) for k, v in expected.items())
     uni = pr.pagerank(graph, spark, init="uniform", tol=0.01, criterion="l1")
     rounds, expected = graph_oracle.run(LINKS, init="uniform", tol=0.01, criterion="l1")
-    assert uni.rounds == rounds == 6
+    assert uni.rounds == rounds
     got = {r.id: r.rank for r in uni.ranks.collect()}
     assert all(math.isclose(got[v], expected[v], rel_tol=1e-12) for v in expected)
 

@@ -66,22 +66,22 @@ def test_word_count_job_replaces_output(spark):
 
 def test_hottest_days_job_routes(spark):
     source = work_dir(spark, "hot-in")
-    io.write_lines(lines_df(spark, ["1950-10-02 12:21:02\t41c", "1950-10-01 12:21:02\t37c", "bad line", "1951-7-01 x"]), source)
+    io.write_lines(lines_df(spark, ["2011-03-04 06:30:00\t12c", "2011-03-09 15:45:10\t19c", "bad line", "2012-3-01 x"]), source)
     out, rejects = work_dir(spark, "hot-out"), work_dir(spark, "hot-rej")
     result = {(r.label, r.route) for r in jobs.hottest_days_job(spark, source, out, rejects).collect()}
-    assert result == {("1950-10-2", 1), ("1950-10-1", 1)}
-    assert {r.value for r in spark.read.text(f"{out}/route=1").collect()} == {"1950-10-2\t41", "1950-10-1\t37"}
+    assert result == {("2011-3-9", 1), ("2011-3-4", 1)}
+    assert {r.value for r in spark.read.text(f"{out}/route=1").collect()} == {"2011-3-9\t19", "2011-3-4\t12"}
     assert spark.read.text(rejects).count() == 2
 
 
 def test_friend_job_compressed(spark):
     source = work_dir(spark, "fof-in")
-    io.write_compressed(lines_df(spark, ["tom hello hadoop cat", "hello tom hadoop world"]), source, "gzip")
-    io.append_lines(lines_df(spark, ["hadoop tom hello world", "cat tom", "world hello hadoop"]), source, "bzip2")
+    io.write_compressed(lines_df(spark, ["ana ben cleo", "ben ana dov"]), source, "gzip")
+    io.append_lines(lines_df(spark, ["cleo ana dov eli", "dov ben cleo", "eli cleo"]), source, "bzip2")
     out = work_dir(spark, "fof-out")
     got = {(r.pair, r.mutual) for r in jobs.friend_recommendation_job(spark, source, out).collect()}
-    assert got == {("cat_hadoop", 1), ("cat_hello", 1), ("tom_world", 2)}
-    assert {r.value for r in spark.read.text(out).collect()} == {"cat_hadoop\t1", "cat_hello\t1", "tom_world\t2"}
+    assert got == {("ana_dov", 2), ("ana_eli", 1), ("ben_cleo", 2), ("dov_eli", 1)}
+    assert {r.value for r in spark.read.text(out).collect()} == {"ana_dov\t2", "ana_eli\t1", "ben_cleo\t2", "dov_eli\t1"}
     assert all(p.endswith(".bz2") for p in os.listdir(out.replace("file:", "")) if p.startswith("part-"))
 
 

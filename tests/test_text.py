@@ -100,7 +100,7 @@ def test_sql_statements(spark, data_root, name):
 
 
 def test_approximate_counts(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
+    folder = os.path.join(data_root, "sf0.1")
     exact = {r.term: r.df for r in plans.document_frequency(spark, folder).collect()}
     approx = {r.term: r.df_estimate for r in plans.approx_document_frequency(spark, folder).collect()}
     assert set(approx) == set(exact)

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from quarry.operators import weather as ops
 
-# Sample readings: eleven good lines and one with a space instead of the TAB.
+# Made-up readings: two months of one year, a tie, a second reading on a day, and no TAB in the last.
 SAMPLE = [
-    "1949-10-01 14:21:02\t34c", "1949-10-01 19:21:02\t38c", "1949-10-02 14:01:02\t36c",
-    "1950-01-01 11:21:02\t32c", "1950-10-01 12:21:02\t37c", "1951-12-01 12:21:02\t23c",
-    "1950-10-02 12:21:02\t41c", "1950-10-03 12:21:02\t27c", "1951-07-01 12:21:02\t45c",
-    "1951-07-02 12:21:02\t46c", "1951-07-03 12:21:03\t47c", "1949-10-01 12:23:02 28c",
+    "2015-06-20 08:00:00\t21c", "2015-06-20 14:30:00\t29c", "2015-06-03 13:15:40\t25c",
+    "2015-06-11 12:00:00\t25c", "2015-12-24 23:59:59\t-3C", "2016-06-01 00:00:00\t18c",
+    "2015-06-12 10:00:00 35c",
 ]
 
 
@@ -24,9 +23,7 @@ def top(spark, lines, k=2):
 
 def test_sample_top_days(spark):
     assert top(spark, SAMPLE) == [
-        (1949, 10, 1, 1, 38), (1949, 10, 2, 2, 36), (1950, 1, 1, 1, 32),
-        (1950, 10, 1, 2, 41), (1950, 10, 2, 1, 37), (1951, 7, 1, 3, 47), (1951, 7, 2, 2, 46),
-        (1951, 12, 1, 1, 23),
+        (2015, 6, 1, 20, 29), (2015, 6, 2, 3, 25), (2015, 12, 1, 24, -3), (2016, 6, 1, 1, 18),
     ]
 
 
@@ -39,7 +36,7 @@ def test_distinct_days_and_ties(spark):
 
 def test_reject_reasons(spark):
     lines = [
-        "1950-02-30 00:00:00\t5c", "2000-01-01 00:00:00\t3.5c", "2000-01-01 00:00:00\t-5c",
+        "2007-02-30 00:00:00\t5c", "2000-01-01 00:00:00\t3.5c", "2000-01-01 00:00:00\t-5c",
         "", "2000-1-01 00:00:00\t5c", "2000-01-01 00:00:00\tc", "2000-01-01 00:00:00\t5c\r",
         " 2000-01-01 00:00:00\t5c", "2000-01-01 00:00:60\t5c", "2000-01-01 00:00:00\t7C\textra",
     ]
@@ -57,5 +54,5 @@ def test_month_positions_match_sorting(spark):
 
 
 def test_labels(spark):
-    parts = ops.date_parts(ops.load_readings(lines_df(spark, ["1951-07-03 12:21:03\t47c"]))).first()
-    assert (parts.year, parts.month, parts.day, parts.label) == (1951, 7, 3, "1951-7-3")
+    parts = ops.date_parts(ops.load_readings(lines_df(spark, ["2018-04-09 07:08:09\t11c"]))).first()
+    assert (parts.year, parts.month, parts.day, parts.label) == (2018, 4, 9, "2018-4-9")
