@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from quarry.llm.pieces import SPLIT, PieceTable
 from quarry.sources import read_table
 
-PAIRS_KEPT, NONE = 500_000, 1 << 40
+PAIRS_KEPT, NONE = 250_000, 1 << 40
 
 
 class ByteBpe:

@@ -33,7 +33,7 @@ class PieceTable:
     ``encode`` gets distinct matches of the split pattern and returns their encoded forms.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], split: str = SPLIT, pieces_kept: int = 300_000, words_kept: int = 800_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], split: str = SPLIT, pieces_kept: int = 150_000, words_kept: int = 400_000):
         self.encode, self.split = encode, regex.compile(split).findall
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
