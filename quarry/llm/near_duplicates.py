@@ -7,18 +7,21 @@ by three quarters.
 
 Documents with equal sets are one node throughout, so a group of copies costs no more than
 its size. Within a band, every node is first compared with a few leaders. What that connects
-needs no further comparison; only nodes of a band that are still apart are compared with
-each other, which finds the links that the leaders missed.
+needs no further comparison. Nodes of a band that are still apart may be many near copies
+that all differ a little too much, so they are not compared pair by pair: their rarest
+shingles tell which of them can be links at all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import text_slices, utf8
+from quarry.llm.batches import text_slices
 from quarry.llm.components import components
 from quarry.llm.shingles import mix, shingle_sets
 from quarry.session import work_dir
@@ -26,7 +29,7 @@ from quarry.sources import read_table
 
 BANDS = 32
 PER_BAND = 2  # hash functions, each with a minimum and a maximum
-SHARED = 2  # at an overlap of three quarters, one pair in ten thousand shares fewer bands
+RARE = 100  # a shingle is rare if at most as many of the compared nodes have it
 LIKE, OF = 75, 100
 BROADCAST_ROWS = 1_000_000
 
@@ -68,16 +71,29 @@ def _describe(texts: pa.Array) -> pa.Array:
     )
 
 
+def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The shingle set of each text."""
+    for part in text_slices(texts):
+        hashes, first = shingle_sets(*part)
+        yield from np.split(hashes, first[1:-1])
+
+
 def _alike(left: pa.Array, right: pa.Array) -> pa.Array:
     """Whether the full shingle sets of two texts overlap enough."""
     found = []
-    for a, b in zip(left, right, strict=True):
-        one, other = (shingle_sets(*utf8(pa.array([x.as_py()], pa.string())))[0] for x in (a, b))
+    for one, other in zip(_sets(left), _sets(right), strict=True):
         both = len(np.intersect1d(one, other, assume_unique=True))
         found.append(OF * both >= LIKE * (len(one) + len(other) - both))
     return pa.array(found, pa.bool_())
 
 
+def _shingles(texts: pa.Array) -> pa.Array:
+    """The shingle set of each text as a list."""
+    sets = [x.view(np.int64) for x in _sets(texts)]
+    ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets) if sets else np.zeros(0, np.int64)))
+
+
 def _sized(keys: DataFrame) -> DataFrame:
     """Narrow rows to join with wide ones: sent to all tasks if they are few, else shuffled."""
     keys = keys.checkpoint()
@@ -104,13 +120,41 @@ def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.join(shares.where("n > 1").select("band", "main"), "band")
 
 
+def _possible(apart: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of nodes in different components of ``apart`` that can be links.
+
+    Linked sets have three quarters of either set in common. So if each set is ordered from
+    its rarest shingle to its most frequent one, they share a shingle in the first quarter.
+    If a rare one is shared there, it brings the pair together, and no rare shingle brings
+    many together. Otherwise all that the two share is frequent, and only nodes of a band
+    that have enough frequent shingles for a link are paired.
+    """
+    nodes = apart.select("node", "size", "component").distinct()
+    shingles = texts.join(_sized(nodes), "node").select("node", "size", "component", F.explode(F.arrow_udf(_shingles, "array<bigint>")("text")).alias("shingle")).checkpoint()
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
+    of_node = Window.partitionBy("node")
+    place = F.col("size") - F.count("*").over(of_node) + F.row_number().over(of_node.orderBy("held", "shingle"))
+    ranked = shingles.join(counts, "shingle").select("*", place.alias("place"), F.count_if(F.col("held") > RARE).over(of_node).alias("frequent"))
+    ranked = ranked.where(OF * (F.col("place") - 1) <= (OF - LIKE) * F.col("size")).checkpoint()
+
+    def pairs(rows: DataFrame, key: str, bound: F.Column) -> DataFrame:
+        one, other = (rows.select(key, F.struct("node", "size", "component", "frequent").alias(side)) for side in "ab")
+        apart = (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component"))
+        return one.join(other, key).where(apart & _sizes_allow("a.size", "b.size") & bound).select("a.node", F.col("b.node").alias("other"))
+
+    enough = (OF + LIKE) * F.least("a.frequent", "b.frequent") >= LIKE * (F.col("a.size") + F.col("b.size"))
+    frequent = apart.join(ranked.where(F.col("held") > RARE).select("node", "frequent").distinct(), "node")
+    found = pairs(ranked.where(F.col("held") <= RARE), "shingle", F.lit(True)).unionAll(pairs(frequent, "band", enough))
+    return found.toDF("a", "b").distinct()
+
+
 def _linked(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all nodes that are linked with another.
 
     ``nodes`` has ``node``, ``size`` and ``bands``; ``texts`` has ``node`` and ``text``. While
     a tenth of its pairs are links, each round draws another leader from the largest component
     of every band and compares the band's other components with it. What then is still apart is
-    compared node by node, if it has ``SHARED`` bands in common, as few unlike pairs have.
+    compared where a link is possible.
     """
     members = nodes.select("node", "size", F.explode("bands").alias("band")).repartition("band")
     crowded = members.groupBy("band").count().where("count > 1").select("band")
@@ -128,13 +172,7 @@ def _linked(nodes: DataFrame, texts: DataFrame) -> DataFrame:
         tried = tried.unionAll(led)
         groups = components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).unionAll(more))
 
-    apart = _placed(members, groups)
-    one = apart.select("band", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("a_in"), (F.col("component") == F.col("main")).alias("a_main"))
-    other = apart.where("component != main").select("band", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("b_in"))
-    once = F.col("a_main") | (F.col("a") < F.col("b"))
-    between = one.join(other, "band").where((F.col("a_in") != F.col("b_in")) & once & _sizes_allow("a_size", "b_size"))
-    between = between.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).count().where(F.col("count") >= SHARED)
-    between = between.select("a", "b").join(tried, ["a", "b"], "left_anti").checkpoint()
+    between = _possible(_placed(members, groups).checkpoint(), texts).join(tried, ["a", "b"], "left_anti").checkpoint()
     return components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).unionAll(_confirmed(between, texts)))
 
 

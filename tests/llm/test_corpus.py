@@ -15,6 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from quarry.llm import near_duplicates
 from quarry.llm.byte_bpe import ByteBpe, decode_ids, encode_texts
 from quarry.llm.chat import conversation_report, fold, format_conversations, read_conversations
 from quarry.llm.decontamination import with_contamination, without_contamination
@@ -104,7 +105,9 @@ def test_contamination(spark, odd):
     assert with_contamination(odd, bench.limit(0)).where("n_hit > 0").count() == 0
 
 
-def test_duplicate_groups_match_brute_force(spark, odd):
+@pytest.mark.parametrize("rare", [2, 100])
+def test_duplicate_groups_match_brute_force(spark, odd, monkeypatch, rare):
+    monkeypatch.setattr(near_duplicates, "RARE", rare)
     draw = np.random.default_rng(5)
     base = [f"t{x}" for x in draw.integers(0, 900, 80)]
     texts = list(ODD)
