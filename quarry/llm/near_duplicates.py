@@ -160,7 +160,7 @@ def _linked(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     crowded = members.groupBy("band").count().where("count > 1").select("band")
     members = members.join(crowded, "band").select("band", "node", "size").checkpoint()
     tried = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    groups, number, found = components(tried), 0, True
+    groups, number, found = tried.toDF("node", "component"), 0, True
     while found:
         apart = _placed(members, groups)
         drawn = F.min_by(F.struct("node", "size"), F.xxhash64("node", F.lit(number)))
