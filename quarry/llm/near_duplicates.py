@@ -151,28 +151,18 @@ def _possible(apart: DataFrame, texts: DataFrame) -> DataFrame:
 def _linked(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all nodes that are linked with another.
 
-    ``nodes`` has ``node``, ``size`` and ``bands``; ``texts`` has ``node`` and ``text``. While
-    a tenth of its pairs are links, each round draws another leader from the largest component
-    of every band and compares the band's other components with it. What then is still apart is
+    ``nodes`` has ``node``, ``size`` and ``bands``; ``texts`` has ``node`` and ``text``. Every
+    band draws a leader, so a node meets up to ``BANDS`` of them. What is still apart then is
     compared where a link is possible.
     """
     members = nodes.select("node", "size", F.explode("bands").alias("band")).repartition("band")
     crowded = members.groupBy("band").count().where("count > 1").select("band")
     members = members.join(crowded, "band").select("band", "node", "size").checkpoint()
-    tried = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    groups, number, found = tried.toDF("node", "component"), 0, True
-    while found:
-        apart = _placed(members, groups)
-        drawn = F.min_by(F.struct("node", "size"), F.xxhash64("node", F.lit(number)))
-        leaders = apart.where("component = main").groupBy("band").agg(drawn.alias("lead"))
-        led = apart.where("component != main").join(leaders, "band").where(_sizes_allow("size", "lead.size"))
-        led = led.select(F.least("lead.node", "node").alias("a"), F.greatest("lead.node", "node").alias("b")).distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
-        more = _confirmed(led, texts)
-        found, number = 10 * more.count() > led.count(), number + 1
-        tried = tried.unionAll(led)
-        groups = components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).unionAll(more))
-
-    between = _possible(_placed(members, groups).checkpoint(), texts).join(tried, ["a", "b"], "left_anti").checkpoint()
+    drawn = F.min_by(F.struct("node", "size"), F.xxhash64("node"))
+    led = members.join(members.groupBy("band").agg(drawn.alias("lead")), "band").where((F.col("node") != F.col("lead.node")) & _sizes_allow("size", "lead.size"))
+    led = led.select(F.least("lead.node", "node").alias("a"), F.greatest("lead.node", "node").alias("b")).distinct().checkpoint()
+    groups = components(_confirmed(led, texts))
+    between = _possible(_placed(members, groups).checkpoint(), texts).join(led, ["a", "b"], "left_anti").checkpoint()
     return components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).unionAll(_confirmed(between, texts)))
 
 
