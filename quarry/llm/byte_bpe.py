@@ -33,7 +33,8 @@ class ByteBpe:
     def __init__(self, rank_file: bytes, split: str = SPLIT):
         lines = (x.split() for x in rank_file.splitlines() if x.strip())
         self.ranks = {base64.b64decode(token).decode("latin-1"): int(rank) for token, rank in lines}
-        self.tokens = {rank: token.encode("latin-1") for token, rank in self.ranks.items()}
+        tokens = {rank: token.encode("latin-1") for token, rank in self.ranks.items()}
+        self.tokens = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.large_binary())
         self.automaton = ahocorasick.Automaton()
         for token in self.ranks:
             self.automaton.add_word(token, len(token))
@@ -119,8 +120,15 @@ class ByteBpe:
             self.pairs.clear()
         return self.table.join(texts)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids; an id without a token is an error."""
+        tokens = self.tokens.take(ids.flatten())
+        if tokens.null_count:
+            raise ValueError("ids without a token in the rank file")
+        ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
+        _, offsets, data = tokens.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[ends] if len(tokens) else ends
+        return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets), data]).cast(pa.binary())
 
 
 @lru_cache(maxsize=2)
@@ -157,8 +165,7 @@ def decode_ids(docs: DataFrame, rank_file: str, ids_col: str = "token_ids", byte
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        coder = _coder(ranks)
-        return pa.array([coder.decode(x.as_py() or ()) for x in ids], pa.binary())
+        return _coder(ranks).decode(ids)
 
     return docs.withColumn(bytes_col, decode(F.col(ids_col)))
 

@@ -2,58 +2,66 @@
 
 Every match of the split pattern is encoded on its own, so the ids of a text are those of
 its matches in order. Natural text repeats its words, which makes a table of matches much
-cheaper than encoding each text. A match also ends before every space that stands between
-two non-space characters, so texts are first cut there, which is cheaper than matching the
-pattern, and the pattern is applied to pieces that have not been seen lately.
+cheaper than encoding each text. A match also ends before every space that is followed by
+something else than white space, and around most other white space, so texts are first cut
+there, which is cheaper than matching the pattern, and the pattern is applied to pieces
+that have not been seen lately.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 import regex
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-UNSAFE = re.compile(r"\s\s|^\s|\s$")
+RUNS = regex.compile(r"(\s{2,}|[^\S ])")
+CUT = "\ud800"  # half of a surrogate pair, which no text from a table can hold
 
 
 def split_pieces(text: str) -> list[str]:
-    """Pieces whose concatenation is ``text``; all but the first start with a space."""
-    if not text:
-        return []
-    parts = SAFE_SPACE.split(text) if UNSAFE.search(text) else text.split(" ")
-    return [parts[0], *[" " + x for x in parts[1:]]]
+    """Pieces whose concatenation is ``text``, cut only where matches of ``SPLIT`` end.
+
+    In a run of white space before a word, the last character is apart from the others. It
+    belongs to the word if it is a space.
+    """
+    if " ".join(text.split()) == text.replace("\n", " "):  # no runs, as in most texts
+        return text.replace(" ", CUT + " ").replace("\n", f"{CUT}\n{CUT}").split(CUT) if text else []
+    parts = RUNS.split(text)
+    for i in range(1, len(parts), 2):
+        run = parts[i]
+        if not parts[i + 1]:  # the run ends the text
+            continue
+        if run[-1] == " ":
+            parts[i], parts[i + 1] = run[:-1], " " + parts[i + 1]
+        elif len(run) > 1:
+            parts[i] = run[:-1] + CUT + run[-1]
+    parts[::2] = [x.replace(" ", CUT + " ") for x in parts[::2]]
+    return [x for x in CUT.join(parts).split(CUT) if x]
 
 
 class PieceTable:
-    """Encodes texts through tables of pieces and words, each emptied when it is full.
+    """Encodes texts through a table of pieces and words, which is emptied when it is full.
 
     ``encode`` gets distinct matches of the split pattern and returns their encoded forms.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], split: str = SPLIT, pieces_kept: int = 150_000, words_kept: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], split: str = SPLIT, most: int = 500_000):
         self.encode, self.split = encode, regex.compile(split).findall
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-        self.pieces_kept, self.words_kept = pieces_kept, words_kept
-
-    def _add(self, pieces: list[str]) -> None:
-        split = {x: self.split(x) for x in pieces}
-        if len(self.words) > self.words_kept:
-            self.words.clear()
-        words = self.words
-        new = list({w for matches in split.values() for w in matches if w not in words})
-        words.update(zip(new, self.encode(new), strict=True))
-        for piece, matches in split.items():
-            self.pieces[piece] = b"".join([words[w] for w in matches])
+        self.known: dict[str, bytes] = {}
+        self.most = most
+
+    def _add(self, pieces: set[str]) -> None:
+        mixed = {x: self.split(x) for x in pieces if not x.removeprefix(" ").isalpha()}
+        words = list(pieces.difference(mixed).union(*mixed.values()).difference(self.known))
+        self.known.update(zip(words, self.encode(words), strict=True))
+        for piece, matches in mixed.items():
+            self.known[piece] = b"".join(map(self.known.__getitem__, matches))
 
     def join(self, texts: list[str]) -> list[bytes]:
         """The encoded form of each text."""
         cut = [split_pieces(x) for x in texts]
-        if len(self.pieces) > self.pieces_kept:
-            self.pieces.clear()
-        known = self.pieces
-        self._add(list({x for pieces in cut for x in pieces if x not in known}))
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
+        if len(self.known) > self.most:
+            self.known.clear()
+        self._add(set().union(*cut).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]

@@ -10,7 +10,9 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,7 +27,7 @@ from quarry.llm.fm_index import FmIndex
 from quarry.llm.html import page_blocks, unique_blocks, with_main_text
 from quarry.llm.language import predicted_languages, with_language
 from quarry.llm.near_duplicates import with_duplicate_groups
-from quarry.llm.pieces import SPLIT
+from quarry.llm.pieces import SPLIT, split_pieces
 from quarry.llm.quality import quality_scores, with_quality
 from quarry.llm.token_store import read_token_store, write_token_store
 from quarry.llm.url_rules import with_url_verdict
@@ -72,6 +74,26 @@ def test_byte_bpe_matches_library(spark, odd):
     assert [bytes(r.decoded).decode() for r in rows] == [x or "" for x in ODD]
 
 
+def test_pieces_end_where_matches_end():
+    matches, draw = regex.compile(SPLIT).findall, np.random.default_rng(3)
+    white = " \n\t\r\x1c\x85\u3000"
+    # made-up strings in which white space of all kinds meets words, digits and endings
+    texts = ["".join(draw.choice(list(white + "  \n\na1.'s"), n)) for n in draw.integers(0, 10, 5000)]
+    for text in [x or "" for x in ODD] + texts:
+        pieces = split_pieces(text)
+        assert "".join(pieces) == text
+        assert [m for x in pieces for m in matches(x)] == matches(text)
+
+
+def test_decoding_lists_of_ids():
+    coder = ByteBpe(b"\n".join(base64.b64encode(x) + b" %d" % i for i, x in ((0, b"a"), (2, b"bc"))))
+    lists = pa.array([[9], None, [0, 2], [], [2]], pa.list_(pa.int32()))
+    assert coder.decode(lists.slice(1)).to_pylist() == [b"", b"abc", b"", b"bc"]
+    assert coder.decode(lists.slice(1, 1)).to_pylist() == [b""]
+    with pytest.raises(ValueError):
+        coder.decode(pa.array([[1]], pa.list_(pa.int32())))
+
+
 def test_byte_bpe_steps_back():
     # made-up ranks in which the longest first token leaves a rest that merging never gives
     ranks = {x.encode(): i for i, x in enumerate(["a", "b", "c", "bc", "ab", "abc"])}
