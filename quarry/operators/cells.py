@@ -80,29 +80,31 @@ def visible_puts(
     hidden ones.
     """
     pol = _policy(policy)
+    # Version deletes have the keys of the equal-ts rule, so one aggregate serves both. It
+    # works on the partitions that the join with family-version deletes needs.
+    is_put, named = F.col("kind") == "put", F.col("row_key").isNotNull() & F.col("qualifier").isNotNull()
     puts = (
-        _markers(cells, "put")
+        cells.where(F.col("kind").isin("put", "del_version"))
+        .repartition("row_key", "family", "ts")
         .groupBy(*COLUMN, "ts")
-        .agg(F.max(F.struct("seq", "value")).alias("_w"))
-        .select(*COLUMN, "ts", F.col("_w.seq").alias("seq"), F.col("_w.value").alias("value"))
+        .agg(F.max(F.when(is_put, F.struct("seq", "value"))).alias("_w"), F.bool_or(~is_put & named).alias("_ver_hit"))
+        .where(F.col("_w").isNotNull())
+        .select(*COLUMN, "ts", F.col("_w.seq").alias("seq"), F.col("_w.value").alias("value"), "_ver_hit")
         .join(pol, "family")
     )
     row_del = _range_marker_max(cells, "del_row", ["row_key"], as_of)
     col_del = _range_marker_max(cells, "del_column", COLUMN, as_of)
-    ver_del = (
-        _markers(cells, "del_version").select(*COLUMN, "ts").distinct().withColumn("_ver_hit", F.lit(True))
-    )
     fam_del = (
         _markers(cells, "del_family_version")
         .select("row_key", "family", "ts")
         .distinct()
         .withColumn("_fam_hit", F.lit(True))
     )
+    # the column join comes last, as readers go on to group by column
     joined = (
-        puts.join(row_del, "row_key", "left")
+        puts.join(fam_del, ["row_key", "family", "ts"], "left")
+        .join(row_del, "row_key", "left")
         .join(col_del, COLUMN, "left")
-        .join(ver_del, [*COLUMN, "ts"], "left")
-        .join(fam_del, ["row_key", "family", "ts"], "left")
     )
 
     def bound(kind: str) -> Column:
@@ -114,13 +116,13 @@ def visible_puts(
     hidden = (
         (F.col("ts") <= bound("del_row"))
         | (F.col("ts") <= bound("del_column"))
-        | (F.coalesce(F.col("_ver_hit"), F.lit(False)) & equal_applies)
+        | (F.col("_ver_hit") & equal_applies)
         | (F.coalesce(F.col("_fam_hit"), F.lit(False)) & equal_applies)
     )
     by_kind = {
         "del_row": F.coalesce(F.col("ts") <= bound("del_row"), F.lit(False)),
         "del_column": F.coalesce(F.col("ts") <= bound("del_column"), F.lit(False)),
-        "del_version": F.coalesce(F.col("_ver_hit"), F.lit(False)) & equal_applies,
+        "del_version": F.col("_ver_hit") & equal_applies,
         "del_family_version": F.coalesce(F.col("_fam_hit"), F.lit(False)) & equal_applies,
     }
     hidden_by = F.coalesce(*[F.when(flag, F.lit(kind)) for kind, flag in by_kind.items()])
@@ -193,12 +195,18 @@ def get_rows(cells: DataFrame, policy: DataFrame, keys: DataFrame) -> DataFrame:
     return scan_latest(cells.join(wanted, "row_key", "left_semi"), policy)
 
 
+def _only_columns(cells: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """The writes that bear on the ``(family, qualifier)`` columns, delete markers included."""
+    wanted = F.col("family").isNull()
+    for family, qualifier in columns:
+        wanted |= (F.col("family") == family) & (F.col("qualifier").isNull() | (F.col("qualifier") == qualifier))
+    return cells.where(wanted)
+
+
 def get_column(cells: DataFrame, policy: DataFrame, keys: DataFrame, family: str, qualifier: str) -> DataFrame:
     """``row_key, value``: one column's newest value per key, NULL when absent."""
     wanted = keys.select("row_key").distinct()
-    scoped = cells.join(wanted, "row_key", "left_semi").where(
-        F.col("family").isNull() | ((F.col("family") == family) & (F.col("qualifier").isNull() | (F.col("qualifier") == qualifier)))
-    )
+    scoped = _only_columns(cells.join(wanted, "row_key", "left_semi"), [(family, qualifier)])
     found = scan_latest(scoped, policy).where((F.col("family") == family) & (F.col("qualifier") == qualifier))
     return wanted.join(found.select("row_key", "value"), "row_key", "left")
 
@@ -226,10 +234,10 @@ def filter_rows(
     ``predicates`` are ``(family, qualifier, op, value)``. Values compare as UTF-8 bytes
     unless ``cast`` names a type. A row lacking a predicate's column passes that
     predicate when ``keep_missing``. ``how`` combines predicates with AND (``'all'``)
-    or OR (``'any'``). Row values come from one grouped pivot joined back per row key,
-    so a row with many cells is never gathered into one window.
+    or OR (``'any'``). Only the tested columns are resolved to find the rows, so a row with
+    many cells is never gathered into one window.
     """
-    latest = scan_latest(cells, policy)
+    tested = scan_latest(_only_columns(cells, [(fam, qual) for fam, qual, _, _ in predicates]), policy)
     names = [f"_p{i}" for i in range(len(predicates))]
     picks = [
         F.max(F.when((F.col("family") == fam) & (F.col("qualifier") == qual), F.col("value"))).alias(name)
@@ -239,7 +247,7 @@ def filter_rows(
         F.max(F.when((F.col("family") == fam) & (F.col("qualifier") == qual), F.lit(True))).alias(f"{name}_has")
         for name, (fam, qual, _, _) in zip(names, predicates)
     ]
-    per_row = latest.groupBy("row_key").agg(*picks, *has)
+    per_row = tested.groupBy("row_key").agg(*picks, *has)
     tests = []
     for name, (_, _, op, value) in zip(names, predicates):
         col = F.col(name) if cast is None else F.col(name).try_cast(cast)
@@ -250,8 +258,10 @@ def filter_rows(
     combined = tests[0]
     for t in tests[1:]:
         combined = (combined & t) if how == "all" else (combined | t)
-    passing = per_row.where(combined).select("row_key")
-    return latest.join(passing, "row_key", "left_semi")
+    latest = scan_latest(cells, policy).where(F.col("row_key").isNotNull())
+    if keep_missing:  # rows without any tested column pass too
+        return latest.join(per_row.where(~combined), "row_key", "left_anti")
+    return latest.join(per_row.where(combined), "row_key", "left_semi")
 
 
 def filter_by_column(

@@ -11,20 +11,23 @@ from quarry.operators import cells as ops
 from quarry.plans import cells as plans
 
 SCHEMA = "seq long, row_key string, family string, qualifier string, ts long, kind string, value string"
-# Small invented log: versions, a family-version delete and a row delete.
+# Made-up machine states: every kind of delete marker hides one put or more.
 ROWS = [
-    (1, "rk002", "cf1", "sex", 100, "put", "男"),
-    (2, "rk002", "cf1", "age", 100, "put", "15"),
-    (3, "rk002", "cf1", "sex", 200, "put", "女"),
-    (4, "rk002", "cf1", "age", 200, "put", "18"),
-    (5, "rk001", "cf1", "age", 100, "put", "9"),
-    (6, "rk003", "cf1", "age", 100, "put", "100"),
-    (7, "rk004", "cf1", "sex", 100, "put", "男"),
-    (8, "rk02", "cf1", "age", 100, "put", "40"),
-    (9, "rk02", "cf1", "age", 1405390959464, "put", "25"),
-    (10, "rk02", "cf1", None, 1405390959464, "del_family_version", None),
-    (11, "rk005", "cf3", "note", 100, "put", "x"),
-    (12, "rk005", None, None, 150, "del_row", None),
+    (1, "pump-7", "state", "mode", 10, "put", "idle"),
+    (2, "pump-7", "state", "load", 10, "put", "55"),
+    (3, "pump-7", "state", "load", 30, "put", "72"),
+    (4, "pump-7", "state", "load", 50, "put", "90"),
+    (5, "pump-7", "state", "load", 50, "del_version", None),
+    (6, "valve-2", "state", "load", 20, "put", "8"),
+    (7, "valve-2", "state", "mode", 20, "put", "open"),
+    (8, "valve-2", "state", "mode", 40, "del_column", None),
+    (9, "fan-1", "state", "load", 20, "put", "640"),
+    (10, "fan-1", "notes", "text", 20, "put", "noisy"),
+    (11, "fan-1", None, None, 25, "del_row", None),
+    (12, "fan-1", "state", "load", 60, "put", "700"),
+    (13, "door-3", "state", "mode", 70, "put", "shut"),
+    (14, "door-3", "state", "mode", 80, "put", "ajar"),
+    (15, "door-3", "state", None, 80, "del_family_version", None),
 ]
 
 
@@ -35,7 +38,7 @@ def log(spark):
 
 @pytest.fixture(scope="module")
 def policy(spark):
-    return spark.createDataFrame([("cf1", 3, False), ("cf3", 2, True)], "family string, max_versions int, keep_deleted boolean")
+    return spark.createDataFrame([("state", 3, False), ("notes", 2, True)], "family string, max_versions int, keep_deleted boolean")
 
 
 def latest(df):
@@ -44,45 +47,40 @@ def latest(df):
 
 def test_latest_fixture(log, policy):
     assert latest(ops.scan_latest(log, policy)) == {
-        ("rk001", "cf1", "age"): "9", ("rk002", "cf1", "age"): "18", ("rk002", "cf1", "sex"): "女",
-        ("rk003", "cf1", "age"): "100", ("rk004", "cf1", "sex"): "男", ("rk02", "cf1", "age"): "40",
+        ("pump-7", "state", "mode"): "idle", ("pump-7", "state", "load"): "72", ("valve-2", "state", "load"): "8",
+        ("fan-1", "state", "load"): "700", ("door-3", "state", "mode"): "shut",
     }
 
 
 def test_filters_fixture(log, policy):
-    rows = {r.row_key for r in ops.filter_rows(log, policy, [("cf1", "age", ">=", "10"), ("cf1", "age", "<=", "30")]).collect()}
-    assert rows == {"rk002", "rk003", "rk004"}
-    typed = ops.filter_rows(
-        log, policy, [("cf1", "age", ">=", "10"), ("cf1", "age", "<=", "30")], keep_missing=False, cast="int"
-    )
-    assert {r.row_key for r in typed.collect()} == {"rk002"}
+    bounds = [("state", "load", ">=", "60"), ("state", "load", "<=", "75")]
+    assert {r.row_key for r in ops.filter_rows(log, policy, bounds).collect()} == {"pump-7", "fan-1", "door-3"}
+    typed = ops.filter_rows(log, policy, bounds, keep_missing=False, cast="int")
+    assert {r.row_key for r in typed.collect()} == {"pump-7"}
 
 
 def test_versions_and_history(log, policy):
-    at = {(r.qualifier, r.value) for r in ops.get_at_timestamp(log, policy, 100).where("row_key = 'rk002'").collect()}
-    assert at == {("age", "15"), ("sex", "男")}
-    versions = ops.get_versions(log, policy).where("row_key = 'rk002'")
-    assert versions.count() == 4
-    as_of = latest(ops.scan_as_of(log, policy, 120))
-    assert as_of[("rk005", "cf3", "note")] == "x"
+    at = {(r.qualifier, r.value) for r in ops.get_at_timestamp(log, policy, 10).collect()}
+    assert at == {("mode", "idle"), ("load", "55")}
+    versions = ops.get_versions(log, policy).where("row_key = 'pump-7' and qualifier = 'load'")
+    assert {(r.version, r.value) for r in versions.collect()} == {(1, "72"), (2, "55")}
+    assert latest(ops.scan_as_of(log, policy, 22))[("fan-1", "notes", "text")] == "noisy"
 
 
 def test_range(log, policy):
-    assert {r.row_key for r in ops.scan_range(log, policy, "rk001", "rk002").collect()} == {"rk001"}
-    assert {r.row_key for r in ops.scan_range(log, policy, "rk001", "rk002", include_stop=True).collect()} == {
-        "rk001", "rk002"
-    }
+    assert {r.row_key for r in ops.scan_range(log, policy, "fan-1", "pump-7").collect()} == {"fan-1"}
+    both = ops.scan_range(log, policy, "fan-1", "pump-7", include_stop=True)
+    assert {r.row_key for r in both.collect()} == {"fan-1", "pump-7"}
 
 
 def test_delete_latest_then_retention(spark, log, policy):
-    changed = ops.delete_latest_version(log, policy, "cf1", "age", 13)
-    keys = spark.createDataFrame([("rk002",)], "row_key string")
-    assert ops.get_column(changed, policy, keys, "cf1", "age").first().value == "15"
-    tight = spark.createDataFrame([("cf1", 1, False), ("cf3", 2, True)], "family string, max_versions int, keep_deleted boolean")
-    compacted = ops.compact(log, tight)
-    after = ops.delete_latest_version(compacted, tight, "cf1", "age", 13)
-    assert ops.get_column(after, tight, keys, "cf1", "age").first().value is None
-    assert ops.scan_raw(log).count() == 12
+    changed = ops.delete_latest_version(log, policy, "state", "load", 16)
+    keys = spark.createDataFrame([("pump-7",)], "row_key string")
+    assert ops.get_column(changed, policy, keys, "state", "load").first().value == "55"
+    tight = spark.createDataFrame([("state", 1, False), ("notes", 2, True)], "family string, max_versions int, keep_deleted boolean")
+    after = ops.delete_latest_version(ops.compact(log, tight), tight, "state", "load", 16)
+    assert ops.get_column(after, tight, keys, "state", "load").first().value is None
+    assert ops.scan_raw(log).count() == len(ROWS)
 
 
 def test_bulk_line_cells(spark):
@@ -145,5 +143,7 @@ def test_audit_agrees_with_reads(spark, data_root, which):
 
 def test_audit_fixture(log, policy):
     got = {r.seq: r.status for r in ops.audit_puts(log, policy).collect()}
-    assert got[4] == "newest" and got[2] == "retained" and got[9] == "hidden_by_del_family_version"
-    assert got[11] == "hidden_by_del_row" and got[8] == "newest"
+    assert got == {
+        1: "newest", 2: "retained", 3: "newest", 4: "hidden_by_del_version", 6: "newest", 7: "hidden_by_del_column",
+        9: "hidden_by_del_row", 10: "hidden_by_del_row", 12: "newest", 13: "newest", 14: "hidden_by_del_family_version",
+    }

@@ -43,6 +43,18 @@ def test_key_range_reaches_scan(spark, sf001):
     assert "GreaterThanOrEqual(row_key,rk0-1)" in plan and "LessThan(row_key,rk0-2)" in plan
 
 
+def test_cell_reads_shuffle_puts_three_times(spark, sf001):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = plan_of(cells.scan_latest(spark, sf001))
+    finally:
+        spark.conf.set(limit, before)
+    # three more are those of the delete markers of rows, columns and family versions
+    assert plan.count("Exchange hashpartitioning") <= 6
+
+
 def test_projection_is_pruned(spark, sf001):
     plan = plan_of(weather.daily_max(spark, sf001))
     assert "ReadSchema: struct<line:string>" in plan
