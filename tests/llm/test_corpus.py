@@ -200,6 +200,15 @@ def test_main_text(spark):
     assert [r.text for r in found] == ["T & U\na b\nc", "", "plain\nwords", ""]
 
 
+def test_copied_pages_keep_their_text(spark):
+    # made-up pages
+    shared, story = "all rights reserved by the example company", "a story of eight words that stands twice"
+    assert unique_blocks([[shared, story], [shared, story], [shared, "another page"]]) == [[story], [story], ["another page"]]
+    rows = [(i, f"x://h/{i}", f"<p>{story}<p>The end") for i in range(3)]
+    found = with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r["text"] for r in found] == [f"{story}\nThe end"] * 3
+
+
 def test_classifiers_on_held_out_documents(spark, sf01, odd):
     docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang", F.length("text").alias("n"))
     language = predicted_languages(spark, sf01).where("held_out").join(docs, "doc_id").where("n > 20")
