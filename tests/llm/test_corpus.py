@@ -209,6 +209,15 @@ def test_copied_pages_keep_their_text(spark):
     assert [r["text"] for r in found] == [f"{story}\nThe end"] * 3
 
 
+def test_shards_of_a_host_share_what_they_find(spark, monkeypatch):
+    # made-up pages; each footer stands in two pages only, each short block in three
+    pages = [[f"contact number {i % 15} of the example company for more", f"page {i} tells of number {i * 7} only", f"Part {i % 10}"] for i in range(30)]
+    rows = [(i, f"x://h/{i}", "".join(f"<p>{x}" for x in p)) for i, p in enumerate(pages)]
+    monkeypatch.setattr("quarry.llm.html.SHARD_PAGES", 3)
+    found = with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in found] == [p[1] for p in pages]
+
+
 def test_classifiers_on_held_out_documents(spark, sf01, odd):
     docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang", F.length("text").alias("n"))
     language = predicted_languages(spark, sf01).where("held_out").join(docs, "doc_id").where("n > 20")
