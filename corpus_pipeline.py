@@ -16,19 +16,20 @@ from quarry.llm.byte_bpe import encode_texts
 from quarry.llm.decontamination import without_contamination
 from quarry.llm.language import UNKNOWN, train_language_model, with_language
 from quarry.llm.near_duplicates import with_duplicate_groups
-from quarry.llm.quality import quality_model, with_quality
+from quarry.llm.quality import LOWEST_GOOD, quality_model, with_quality
 from quarry.llm.samples import in_holdout
 from quarry.session import work_dir
 from quarry.sources import read_table
 
-LOWEST_QUALITY = 0.5
 LOWEST_LANGUAGE_SCORE = 0.5
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are likelier good than bad."""
-    scored = with_quality(docs, quality_model(spark, folder), score_col="_quality")
-    return scored.where(F.col("_quality") >= LOWEST_QUALITY).drop("_quality")
+    """Documents that the quality classifier predicts to be good; all if there are no labels."""
+    model = quality_model(spark, folder)
+    if model is None:
+        return docs
+    return with_quality(docs, model, score_col="_quality").where(F.col("_quality") >= LOWEST_GOOD).drop("_quality")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

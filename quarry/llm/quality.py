@@ -23,6 +23,7 @@ PASSAGE = 512
 KINDS = 40
 REPEAT_BINS = 512
 CODES, GATES = 16, 8
+LOWEST_GOOD = 0.7
 
 
 def _kinds() -> np.ndarray:
@@ -154,7 +155,7 @@ def quality_model(spark: SparkSession, folder: str) -> AttentionScorer | None:
     return train_quality_model(docs.join(labels, "doc_id"))
 
 
-def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
+def quality_scores(spark: SparkSession, folder: str, threshold: float = LOWEST_GOOD) -> DataFrame:
     """Quality of every document; ``predicted`` is 1 from ``threshold`` on."""
     docs = with_quality(read_table(spark, folder, "documents").select("doc_id", "text"), quality_model(spark, folder))
     return docs.select("doc_id", in_holdout().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

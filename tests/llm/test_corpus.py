@@ -8,6 +8,7 @@ import os
 import re
 import zlib
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quarry.llm import near_duplicates
 from quarry.llm.byte_bpe import ByteBpe, decode_ids, encode_texts
 from quarry.llm.chat import conversation_report, fold, format_conversations, read_conversations
@@ -229,6 +231,14 @@ def test_classifiers_on_held_out_documents(spark, sf01, odd):
     assert {r.score for r in with_quality(odd, None).collect()} == {0.5}
 
 
+def test_quality_stage_keeps_what_is_predicted_good(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    for score, kept in ((0.6, 0), (0.8, 1), (None, 1)):
+        model = score and SimpleNamespace(predict=lambda features, first, score=score: np.full(len(first) - 1, score))
+        monkeypatch.setattr(corpus_pipeline, "quality_model", lambda *_, model=model: model)
+        assert corpus_pipeline.good_quality(spark, docs, "").count() == kept
+
+
 def test_checksum_is_of_little_endian_ids(spark):
     ids = np.array([5, 70_000], "<u4").tobytes()
     row = spark.createDataFrame([(bytearray(ids),)], "ids binary").select(F.crc32("ids")).first()
