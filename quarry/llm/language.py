@@ -53,10 +53,12 @@ class ByteCnn:
         self.params["out"] = draw.normal(0, 0.1, (FILTERS * len(WIDTHS), len(languages))).astype(np.float32)
         self.params["prior"] = np.zeros(len(languages), np.float32)
 
-    def fit(self, windows: np.ndarray, labels: np.ndarray, steps: int = 500, batch: int = 64) -> ByteCnn:
+    def fit(self, windows: np.ndarray, first: np.ndarray, labels: np.ndarray, steps: int = 500, batch: int = 64) -> ByteCnn:
+        """Learn from windows of texts drawn evenly, so that long texts don't outweigh short ones."""
         draw, adam = np.random.default_rng(2), Adam(self.params, 0.01)
         for _ in range(steps):
-            rows = draw.integers(0, len(windows), batch)
+            texts = draw.integers(0, len(labels), batch)
+            rows = draw.integers(first[texts], first[texts + 1])
             x, p = windows[rows], self.params
             peaks, at = [], []
             for n in WIDTHS:
@@ -66,7 +68,7 @@ class ByteCnn:
             pooled = np.concatenate(peaks, axis=1) + p["bias"]
             hidden = np.maximum(pooled, 0)
             error = _softmax(hidden @ p["out"] + p["prior"])
-            error[np.arange(batch), labels[rows]] -= 1
+            error[np.arange(batch), labels[texts]] -= 1
             error /= batch
             back = (error @ p["out"].T) * (pooled > 0)
             grads = {"out": hidden.T @ error, "prior": error.sum(axis=0), "bias": back.sum(axis=0)}
@@ -114,15 +116,15 @@ def cut_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def train_language_model(docs: DataFrame, label_col: str = "lang", most: int = 2000) -> ByteCnn | None:
-    """Fit the network on at most ``most`` labelled texts; None if there are no labels."""
-    sample = labelled_sample(docs.where(F.col("text").rlike(r"\p{L}")), label_col, most, chars=2000)
+    """Fit the network on all windows of at most ``most`` labelled texts; None if there are no labels."""
+    sample = labelled_sample(docs.where(F.col("text").rlike(r"\p{L}")), label_col, most)
     if not sample:
         return None
     languages = sorted({label for _, label in sample})
     data, offsets = utf8(pa.array([text for text, _ in sample], pa.string()))
     windows, first = cut_windows(data, offsets)
-    labels = np.repeat([languages.index(label) for _, label in sample], np.diff(first))
-    return ByteCnn(languages).fit(windows, labels)
+    labels = np.array([languages.index(label) for _, label in sample])
+    return ByteCnn(languages).fit(windows, first, labels)
 
 
 def with_language(docs: DataFrame, model: ByteCnn | None, text_col: str = "text") -> DataFrame:

@@ -117,11 +117,11 @@ class AttentionScorer:
 
 
 def train_quality_model(labelled: DataFrame, label_col: str = "quality", most: int = 3000) -> AttentionScorer | None:
-    """Fit the scorer on at most ``most`` labelled texts, as many of either label.
+    """Fit the scorer on all passages of at most ``most`` labelled texts, as many of either label.
 
     None if there are no labels.
     """
-    sample = labelled_sample(labelled, label_col, most, chars=8000)
+    sample = labelled_sample(labelled, label_col, most)
     if not sample:
         return None
     parts = list(text_slices(pa.array([text for text, _ in sample], pa.string())))

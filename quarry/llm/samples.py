@@ -11,12 +11,12 @@ def in_holdout(id_col: str = "doc_id") -> F.Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def labelled_sample(docs: DataFrame, label_col: str, most: int, chars: int, id_col: str = "doc_id", text_col: str = "text") -> list[tuple[str, str]]:
+def labelled_sample(docs: DataFrame, label_col: str, most: int, id_col: str = "doc_id", text_col: str = "text") -> list[tuple[str, str]]:
     """At most ``most`` pairs of text and label, shared evenly between the labels.
 
-    Rows are chosen by a hash of id and text, so the same table gives the same sample. Of a
-    text of more than ``chars`` characters, a stretch of that length from a hashed position
-    is taken. Rows without a text or label are not used.
+    Rows are chosen by a hash of their id, so the same table gives the same sample. Texts are
+    taken whole, as a label may rest on any part of them. Rows without a text or label are
+    not used.
     """
     known = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
     counts = {r[0]: r[1] for r in known.groupBy(label_col).count().orderBy(F.desc("count"), label_col).limit(most).collect()}
@@ -26,10 +26,9 @@ def labelled_sample(docs: DataFrame, label_col: str, most: int, chars: int, id_c
     shares = F.create_map(*[F.lit(x) for label, n in counts.items() for x in (label, min(1.0, 2.0 * each / n + 20.0 / n))])
     draw = F.xxhash64(F.col(id_col), F.lit(7))
     chosen = known.where((draw.bitwiseAND(F.lit((1 << 30) - 1)) / float(1 << 30)) < shares[F.col(label_col)])
-    start = F.pmod(draw, F.greatest(F.length(text_col) - chars, F.lit(0)) + 1).cast("int") + 1
-    cut = chosen.select(F.substring(F.col(text_col), start, F.lit(chars)).alias("text"), F.col(label_col).alias("label"), draw.alias("draw"))
+    drawn = chosen.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"), draw.alias("draw"))
     taken: dict = {}
-    for text, label, _ in sorted(cut.collect(), key=lambda r: (r[2], r[0])):
+    for text, label, _ in sorted(drawn.collect(), key=lambda r: (r[2], r[0])):
         rows = taken.setdefault(label, [])
         if len(rows) < each:
             rows.append((text, label))

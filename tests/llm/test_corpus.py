@@ -27,10 +27,10 @@ from quarry.llm.elias_fano import EliasFano
 from quarry.llm.fingerprints import with_fingerprint, with_likeness
 from quarry.llm.fm_index import FmIndex
 from quarry.llm.html import page_blocks, unique_blocks, with_main_text
-from quarry.llm.language import predicted_languages, with_language
+from quarry.llm.language import ByteCnn, predicted_languages, train_language_model, with_language
 from quarry.llm.near_duplicates import with_duplicate_groups
 from quarry.llm.pieces import SPLIT, split_pieces
-from quarry.llm.quality import quality_scores, with_quality
+from quarry.llm.quality import AttentionScorer, quality_scores, train_quality_model, with_quality
 from quarry.llm.token_store import read_token_store, write_token_store
 from quarry.llm.url_rules import with_url_verdict
 from quarry.session import work_dir
@@ -231,6 +231,16 @@ def test_classifiers_on_held_out_documents(spark, sf01, odd):
     assert {r.score for r in with_quality(odd, None).collect()} == {0.5}
 
 
+def test_classifiers_learn_from_whole_texts(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "word " * 4000, 1, "en")], "doc_id long, text string, quality int, lang string")
+    parts = []
+    for network in (AttentionScorer, ByteCnn):
+        monkeypatch.setattr(network, "fit", lambda self, found, *_: parts.append(len(found)))
+    train_quality_model(docs)
+    train_language_model(docs)
+    assert parts == [-(-20_000 // 512), -(-20_000 // 256)]
+
+
 def test_quality_stage_keeps_what_is_predicted_good(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     for score, kept in ((0.6, 0), (0.8, 1), (None, 1)):
