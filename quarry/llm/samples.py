@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -33,3 +33,24 @@ def labelled_sample(docs: DataFrame, label_col: str, most: int, id_col: str = "d
         if len(rows) < each:
             rows.append((text, label))
     return [x for label in sorted(taken) for x in taken[label]]
+
+
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, label_col: str, most: int, id_col: str = "doc_id", text_col: str = "text"
+) -> tuple[list[tuple[str, int]], dict[int, float]]:
+    """At most ``most`` whole texts with their labels from a table of their own, and each label's share.
+
+    Rows are chosen by a hash of their id among the labels, evenly for every label, before any
+    text is read. Only the chosen ids go to the tasks that read ``docs``, so texts are never
+    shuffled. Labels without a document or text are passed over; of repeated ones the smallest counts.
+    """
+    known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(F.min(label_col).alias("_label"))
+    counts = dict(known.groupBy("_label").count().orderBy(F.desc("count"), "_label").limit(most).collect())
+    if not counts:
+        return [], {}
+    drawn = Window.partitionBy("_label").orderBy(F.xxhash64("_id", F.lit(7)), "_id")
+    chosen = known.where(F.col("_label").isin(list(counts))).withColumn("_place", F.row_number().over(drawn)).where(F.col("_place") <= max(1, most // len(counts)))
+    found = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).where("_text is not null").join(F.broadcast(chosen), "_id")
+    rows = sorted(found.select("_label", "_place", "_text").collect())
+    total = sum(counts.values())
+    return [(text, label) for label, _, text in rows], {label: n / total for label, n in counts.items()}
