@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.adam import Adam
 from quarry.llm.batches import text_slices
-from quarry.llm.samples import in_holdout, labelled_sample
+from quarry.llm.samples import in_holdout, labelled_sample, labelled_texts
 from quarry.sources import read_table
 
 PASSAGE = 512
@@ -121,7 +121,11 @@ def train_quality_model(labelled: DataFrame, label_col: str = "quality", most: i
 
     None if there are no labels.
     """
-    sample = labelled_sample(labelled, label_col, most)
+    return fit_quality(labelled_sample(labelled, label_col, most))
+
+
+def fit_quality(sample: list[tuple[str, int]]) -> AttentionScorer | None:
+    """Fit the scorer on all passages of texts with their labels; None without any."""
     if not sample:
         return None
     parts = list(text_slices(pa.array([text for text, _ in sample], pa.string())))
@@ -148,11 +152,10 @@ def with_quality(docs: DataFrame, model: AttentionScorer | None, text_col: str =
     return docs.withColumn(score_col, score(F.col(text_col)))
 
 
-def quality_model(spark: SparkSession, folder: str) -> AttentionScorer | None:
-    """The scorer learned from ``labels``, without the held-out quarter of documents."""
-    labels = read_table(spark, folder, "labels").select("doc_id", "quality").where(F.col("quality").isNotNull()).dropDuplicates(["doc_id"])
-    docs = read_table(spark, folder, "documents").select("doc_id", "text").where(~in_holdout())
-    return train_quality_model(docs.join(labels, "doc_id"))
+def quality_model(spark: SparkSession, folder: str, most: int = 3000) -> AttentionScorer | None:
+    """The scorer learned from at most ``most`` of ``labels``, without the held-out quarter of documents."""
+    labels = read_table(spark, folder, "labels").where(~in_holdout())
+    return fit_quality(labelled_texts(read_table(spark, folder, "documents"), labels, "quality", most)[0])
 
 
 def quality_scores(spark: SparkSession, folder: str, threshold: float = LOWEST_GOOD) -> DataFrame:
