@@ -11,6 +11,12 @@ def in_holdout(id_col: str = "doc_id") -> F.Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def _likely_drawn(draw: F.Column, label: F.Column, counts: dict, each: int) -> F.Column:
+    """Whether a row's draw may be among the ``each`` smallest of its label; keeps about twice as many."""
+    shares = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, min(1.0, 2.0 * each / n + 20.0 / n))])
+    return (draw.bitwiseAND(F.lit((1 << 30) - 1)) / float(1 << 30)) < shares[label]
+
+
 def labelled_sample(docs: DataFrame, label_col: str, most: int, id_col: str = "doc_id", text_col: str = "text") -> list[tuple[str, str]]:
     """At most ``most`` pairs of text and label, shared evenly between the labels.
 
@@ -23,9 +29,8 @@ def labelled_sample(docs: DataFrame, label_col: str, most: int, id_col: str = "d
     if not counts:
         return []
     each = max(1, most // len(counts))
-    shares = F.create_map(*[F.lit(x) for label, n in counts.items() for x in (label, min(1.0, 2.0 * each / n + 20.0 / n))])
     draw = F.xxhash64(F.col(id_col), F.lit(7))
-    chosen = known.where((draw.bitwiseAND(F.lit((1 << 30) - 1)) / float(1 << 30)) < shares[F.col(label_col)])
+    chosen = known.where(_likely_drawn(draw, F.col(label_col), counts, each))
     drawn = chosen.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"), draw.alias("draw"))
     taken: dict = {}
     for text, label, _ in sorted(drawn.collect(), key=lambda r: (r[2], r[0])):
@@ -48,8 +53,10 @@ def labelled_texts(
     counts = dict(known.groupBy("_label").count().orderBy(F.desc("count"), "_label").limit(most).collect())
     if not counts:
         return [], {}
-    drawn = Window.partitionBy("_label").orderBy(F.xxhash64("_id", F.lit(7)), "_id")
-    chosen = known.where(F.col("_label").isin(list(counts))).withColumn("_place", F.row_number().over(drawn)).where(F.col("_place") <= max(1, most // len(counts)))
+    each, draw = max(1, most // len(counts)), F.xxhash64("_id", F.lit(7))
+    likely = known.where(_likely_drawn(draw, F.col("_label"), counts, each))
+    place = F.row_number().over(Window.partitionBy("_label").orderBy(draw.bitwiseAND(F.lit((1 << 30) - 1)), "_id"))
+    chosen = likely.withColumn("_place", place).where(F.col("_place") <= each)
     found = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).where("_text is not null").join(F.broadcast(chosen), "_id")
     rows = sorted(found.select("_label", "_place", "_text").collect())
     total = sum(counts.values())

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.adam import Adam
-from quarry.llm.batches import text_slices, utf8
+from quarry.llm.batches import text_slices
 from quarry.llm.samples import in_holdout, labelled_texts
 from quarry.llm.shingles import BASE, BASE_INVERSE, mix
 from quarry.sources import read_table
@@ -26,6 +26,7 @@ from quarry.sources import read_table
 CHAIN = 64
 STARTS = (3, 4, 5, 6, 7, 8, 9)  # bytes of a word's beginning; only of longer words
 SLOTS = 1 << 22  # of hashed features
+TEXTS = 300  # counted together
 LEAST_TEXTS = 3  # that hold a feature which gets a weight
 LOWEST_TOXIC = 0.3
 TELLING = 2.5  # log of how much more frequent a feature is in toxic documents
@@ -48,7 +49,7 @@ class Words:
         powers = np.cumprod(np.full(len(data), BASE), dtype=np.uint64)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(powers * (data.astype(np.uint64) + np.uint64(1)), dtype=np.uint64)])
         back = np.cumprod(np.full(len(data), BASE_INVERSE), dtype=np.uint64)[self.start]
-        self.features = np.zeros((len(self.start), len(STARTS) + 1), np.int64)
+        self.features = np.zeros((len(self.start), len(STARTS) + 1), np.int32)
         for i, length in enumerate((0, *STARTS)):
             cut = self.start + length if length else self.end
             longer = cut < self.end if length else np.ones(len(cut), bool)
@@ -96,11 +97,11 @@ class ChainTagger:
             backward[:, t] = (next_ * step[1, 1] + step[1, 0]) / (next_ * step[0, 1] + step[0, 0])
         return forward, backward
 
-    def marginals(self, words: Words) -> np.ndarray:
-        """The probability of each word to be toxic."""
-        places, rows = _chains(words.first)
+    def marginals(self, features: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """The probability of each word to be toxic; ``first`` holds each text's first word."""
+        places, rows = _chains(first)
         odds = np.full(rows * CHAIN, 1e-13)  # places after a text's last word are clean
-        odds[places] = np.exp(self._emissions(self.places[words.features]))
+        odds[places] = np.exp(self._emissions(self.places[features]))
         forward, backward = self._passes(odds.reshape(rows, CHAIN))
         both = (forward * backward).ravel()[places]
         return both / (1 + both)
@@ -130,16 +131,19 @@ class ChainTagger:
         return self
 
 
-def telling_words(words: Words, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def telling_words(features: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which words to learn as toxic when only whole documents are labelled, and the features worth a weight.
 
     Toxic words are those of toxic documents with a feature that is far more frequent in toxic
     documents than in others, and too often so for chance, given how many features there are.
     It must occur in a fiftieth of the toxic documents, which words of one copied text don't.
     """
-    owner = np.repeat(np.arange(len(toxic)), np.diff(words.first))
-    pairs = np.unique(owner[:, None] * SLOTS + words.features)
-    held = [np.bincount(pairs[toxic[pairs // SLOTS] == x] % SLOTS, minlength=SLOTS) for x in (0, 1)]
+    owner, held = np.repeat(np.arange(len(toxic)), np.diff(first)), np.zeros((2, SLOTS), np.int64)
+    for low in range(0, len(toxic), TEXTS):
+        part = slice(first[low], first[min(low + TEXTS, len(toxic))])
+        pairs = np.unique(owner[part, None] * SLOTS + features[part])
+        for x in (0, 1):
+            held[x] += np.bincount(pairs[toxic[pairs // SLOTS] == x] % SLOTS, minlength=SLOTS)
     counts = [np.count_nonzero(toxic == x) for x in (0, 1)]
     both = held[0] + held[1]
     both[0] = 0  # stands for no feature
@@ -149,7 +153,7 @@ def telling_words(words: Words, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarr
     surprise = sum(held[x] * np.log(np.maximum(held[x], 1) / np.maximum(both, 1) / (share if x else 1 - share)) for x in (0, 1))
     known = both >= LEAST_TEXTS
     telling = known & (held[1] >= counts[1] // 50) & (ratio > TELLING) & (surprise > np.log(np.count_nonzero(known) + 1))
-    return telling[words.features].any(axis=1) & (toxic[owner] == 1), np.flatnonzero(known)
+    return telling[features].any(axis=1) & (toxic[owner] == 1), np.flatnonzero(known)
 
 
 def _evidence(marginals: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -167,7 +171,7 @@ class ToxicityModel:
 
     def judge(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The score of each text and the marginal of each word."""
-        marginals = self.tagger.marginals(words)
+        marginals = self.tagger.marginals(words.features, words.first)
         return 1 / (1 + np.exp(-np.clip(_evidence(marginals, words.first) @ self.weights, -30, 30))), marginals
 
 
@@ -184,15 +188,17 @@ def train_toxicity_model(sample: list[tuple[str, int]], shares: dict[int, float]
     labels = np.array([label for _, label in sample], np.int64)
     if len(set(labels.tolist())) < 2:
         return None
-    words = Words(*utf8(_folded(pa.array([text for text, _ in sample], pa.string()))))
-    toxic, known = telling_words(words, labels)
-    places, rows = _chains(words.first)
+    parts = [Words(*part) for part in text_slices(_folded(pa.array([text for text, _ in sample], pa.string())))]
+    words = np.concatenate([x.features for x in parts])
+    first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(x.first) for x in parts]))])
+    toxic, known = telling_words(words, first, labels)
+    places, rows = _chains(first)
     features = np.zeros((rows * CHAIN, len(STARTS) + 1), np.int32)
     tags = np.zeros(rows * CHAIN, bool)
-    features[places], tags[places] = words.features, toxic
+    features[places], tags[places] = words, toxic
     tagger = ChainTagger(known).fit(features.reshape(rows, CHAIN, -1), tags.reshape(rows, CHAIN))
 
-    evidence, weights = _evidence(tagger.marginals(words), words.first), {"weights": np.zeros(3)}
+    evidence, weights = _evidence(tagger.marginals(words, first), first), {"weights": np.zeros(3)}
     ratio = np.array([(shares or {}).get(x, 1) / max(1, np.count_nonzero(labels == x)) if shares else 1 / len(labels) for x in (0, 1)])
     adam = Adam(weights, 0.05)
     for _ in range(2000):
