@@ -58,20 +58,45 @@ def pair_keys(edges: DataFrame) -> DataFrame:
 
 def friend_pairs(edges: DataFrame, edges_per_task: int = 4096) -> DataFrame:
     """``via, a, b``: every unordered pair of two friends of each owner, ``a < b``."""
+    left, right = _pair_sides(edges, edges_per_task)
+    return left.join(right, ["src", "_k1", "_k2"]).where(F.col("a") < F.col("b")).select(
+        F.col("src").alias("via"), "a", "b"
+    )
+
+
+def _pair_sides(edges: DataFrame, edges_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the join that pairs an owner's friends, popular owners split over tasks.
+
+    Columns besides ``src`` and ``dst`` stay, with ``_a`` and ``_b`` behind their names.
+    """
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_d"))
     buckets = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(edges_per_task))).cast("int")
     sized = edges.join(degree.select("src", buckets.alias("_nb")), "src").withColumn(
         "_b", F.pmod(F.xxhash64("dst"), F.col("_nb")).cast("int")
     )
     every = F.sequence(F.lit(0), F.col("_nb") - 1)
+    more = [c for c in edges.columns if c not in ("src", "dst")]
     left = sized.select(
-        "src", F.col("dst").alias("a"), F.col("_b").alias("_k1"), F.explode(every).alias("_k2")
+        "src", F.col("dst").alias("a"), F.col("_b").alias("_k1"), F.explode(every).alias("_k2"),
+        *[F.col(c).alias(f"{c}_a") for c in more],
     )
     right = sized.select(
-        "src", F.col("dst").alias("b"), F.explode(every).alias("_k1"), F.col("_b").alias("_k2")
+        "src", F.col("dst").alias("b"), F.explode(every).alias("_k1"), F.col("_b").alias("_k2"),
+        *[F.col(c).alias(f"{c}_b") for c in more],
     )
-    return left.join(right, ["src", "_k1", "_k2"]).where(F.col("a") < F.col("b")).select(
-        F.col("src").alias("via"), "a", "b"
+    return left, right
+
+
+def pairs_with_new(edges: DataFrame, edges_per_task: int = 4096) -> DataFrame:
+    """``via, a, b``: the pairs of friends of each owner that hold at least one ``new`` edge.
+
+    Only new edges are paired with others, so an owner with a long list and one new friend
+    costs the length of the list and not its square.
+    """
+    left, right = _pair_sides(edges, edges_per_task)
+    once = (F.col("a") != F.col("b")) & (~F.col("new_b") | (F.col("a") < F.col("b")))
+    return left.where("new_a").join(right, ["src", "_k1", "_k2"]).where(once).select(
+        F.col("src").alias("via"), F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     )
 
 
@@ -119,3 +144,34 @@ def top_suggestions(recommendations: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("person", F.col("rank").cast("int"), "suggestion", "mutual")
     )
+
+
+def friend_clustering(lines: DataFrame, line_col: str = "line", edges_per_task: int = 4096) -> DataFrame:
+    """``person, friends, links, clustering``: how many of each person's friends know each other.
+
+    Two people are linked when either lists the other. ``links`` counts the linked pairs among
+    a person's friends, which is the number of triangles the person is in, and ``clustering``
+    is their share of all such pairs (NULL for under two friends).
+
+    Every link is pointed at the better-connected of its two people. Nobody then has more
+    outgoing links than the square root of twice their number, so even a person whom everyone
+    knows adds only a short list of pairs, and every triangle is found exactly once.
+    """
+    edges = friend_edges(lines, line_col)
+    links = direct_pairs(edges)
+    friends = links.select(F.explode(F.array("a", "b")).alias("person")).groupBy("person").agg(F.count(F.lit(1)).alias("friends"))
+    one = F.struct(F.col("fa.friends"), F.col("a").alias("person"))
+    other = F.struct(F.col("fb.friends"), F.col("b").alias("person"))
+    pointed = (
+        links.join(friends.alias("fa"), F.col("a") == F.col("fa.person"))
+        .join(friends.alias("fb"), F.col("b") == F.col("fb.person"))
+        .select(F.least(one, other)["person"].alias("src"), F.greatest(one, other)["person"].alias("dst"))
+    )
+    triangles = friend_pairs(pointed, edges_per_task).join(links, ["a", "b"])
+    inside = triangles.select(F.explode(F.array("via", "a", "b")).alias("person")).groupBy("person").agg(F.count(F.lit(1)).alias("links"))
+    people = _owner_lists(lines, line_col).select(F.col("src").alias("person")).unionAll(edges.select("dst")).distinct()
+    count, found = F.coalesce("friends", F.lit(0)).cast("long"), F.coalesce("links", F.lit(0)).cast("long")
+    return people.join(friends, "person", "left").join(inside, "person", "left").select(
+        "person", count.alias("friends"), found.alias("links"),
+        F.when(count > 1, found / (count * (count - 1) / 2)).alias("clustering"),
+    )

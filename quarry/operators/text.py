@@ -30,6 +30,9 @@ _IDEOGRAPHS = r"\x{4E00}-\x{9FFF}"
 _STRETCH_PATTERN = rf"[{_IDEOGRAPHS}]+|[^{_IDEOGRAPHS}]+"
 _IDEOGRAPH_STRETCH = rf"\A[{_IDEOGRAPHS}]+\z"
 
+# Characters of a stretch that are compared with the dictionary together.
+CUT = 1000
+
 
 # ---------------------------------------------------------------- word counts
 
@@ -148,25 +151,24 @@ def segment_stretches(stretches: DataFrame, dictionary: DataFrame, term_col: str
     words, and only those matches are shuffled, once, to gather each stretch's matches
     for the walk. Stretches without any match are absent: they cut into single
     characters. Spark chooses how to join the dictionary from its measured size.
+
+    Candidates carry a digest of their stretch and lie in short cuts of it, so the work
+    grows with a stretch's length and not with its square.
     """
     words = dictionary.select(F.col(term_col).alias("cand")).where(F.length("cand") > 1).distinct()
-    longest = words.agg(F.max(F.length("cand"))).first()[0] or 1
-    length = F.length("stretch")
-    cands = (
-        stretches.select("stretch")
-        .distinct()
-        .select("stretch", F.explode(F.sequence(F.lit(0), length - 2)).alias("i"))
-        .select(
-            "stretch",
-            "i",
-            F.explode(F.sequence(F.lit(2), F.least(F.lit(max(longest, 2)), length - F.col("i")))).alias("len"),
-        )
-        .select("stretch", "i", "len", F.substring("stretch", F.col("i") + 1, F.col("len")).alias("cand"))
+    longest = max(words.agg(F.max(F.length("cand"))).first()[0] or 1, 2)
+    keyed = stretches.select("stretch").distinct().withColumn("key", F.unhex(F.sha2("stretch", 256)))
+    # overlapping cuts, so that every candidate lies within one of them
+    cuts = keyed.select("key", "stretch", F.explode(F.sequence(F.lit(0), F.length("stretch") - 2, F.lit(CUT))).alias("from")).select(
+        "key", "from", F.substring("stretch", F.col("from") + 1, F.lit(CUT + longest - 1)).alias("cut")
     )
-    found = cands.join(words, "cand").groupBy("stretch").agg(
+    places = cuts.select("*", F.explode(F.sequence(F.lit(0), F.least(F.lit(CUT), F.length("cut") - 1) - 1)).alias("i"))
+    sizes = places.select("*", F.explode(F.sequence(F.lit(2), F.least(F.lit(longest), F.length("cut") - F.col("i")))).alias("len"))
+    cands = sizes.select("key", (F.col("from") + F.col("i")).alias("i"), "len", F.substring("cut", F.col("i") + 1, F.col("len")).alias("cand"))
+    found = cands.join(words, "cand").groupBy("key").agg(
         F.collect_list("i").alias("starts"), F.collect_list("len").alias("lengths")
     )
-    return found.select("stretch", _walk_longest("stretch", "starts", "lengths").alias("terms"))
+    return keyed.join(found, "key").select("stretch", _walk_longest("stretch", "starts", "lengths").alias("terms"))
 
 
 def corpus_terms(docs: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -197,6 +199,31 @@ def segment_corpus(docs: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
+def dictionary_candidates(docs: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``left_term, right_term, word, count, lift``: neighbouring terms that may be one word.
+
+    Ideograph text is cut by forward longest match. Every two neighbouring terms of a run
+    are a pair, and ``lift`` says how much more often the two meet than chance would have
+    it, given how frequent both are. Runs that occur often are cut once and counted with
+    their number.
+    """
+    runs = docs.select(F.explode(F.regexp_extract_all("text", F.lit(f"[{_IDEOGRAPHS}]+"), 0)).alias("stretch"))
+    runs = runs.groupBy("stretch").agg(F.count(F.lit(1)).alias("times"))
+    cut = segment_stretches(runs.where(F.length("stretch") > 1), dictionary)
+    cut = runs.join(cut, "stretch", "left").select("times", F.coalesce("terms", F.split("stretch", "")).alias("terms")).checkpoint()
+    n_terms, n_pairs = cut.agg(F.sum(F.col("times") * F.size("terms")), F.sum(F.col("times") * (F.size("terms") - 1))).first()
+
+    terms = cut.select("times", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("times").alias("n"))
+    neighbours = F.arrays_zip(F.slice("terms", 1, F.size("terms") - 1).alias("left"), F.slice("terms", 2, F.size("terms") - 1).alias("right"))
+    pairs = cut.where(F.size("terms") > 1).select("times", F.explode(neighbours).alias("p"))
+    pairs = pairs.groupBy(F.col("p.left").alias("left_term"), F.col("p.right").alias("right_term")).agg(F.sum("times").alias("count"))
+    left, right = (terms.select(F.col("term").alias(f"{side}_term"), F.col("n").alias(f"_{side}")) for side in ("left", "right"))
+    chance = (F.col("_left") / F.lit(n_terms)) * (F.col("_right") / F.lit(n_terms))
+    return pairs.join(left, "left_term").join(right, "right_term").select(
+        "left_term", "right_term", F.concat("left_term", "right_term").alias("word"), "count", (F.col("count") / F.lit(n_pairs) / chance).alias("lift")
+    )
+
+
 # ---------------------------------------------------------------- TF-IDF
 
 

@@ -160,3 +160,66 @@ def route_of(year: Column | str, month: Column | str, outputs: int = 3) -> Colum
     y = F.col(year) if isinstance(year, str) else year
     m = F.col(month) if isinstance(month, str) else month
     return F.pmod(y + m, F.lit(outputs)).cast("int")
+
+
+def monthly_climate(daily: DataFrame, first_year: int = 1991, last_year: int = 2020) -> DataFrame:
+    """``year, month, days, mean_max, normal, anomaly`` from daily maxima.
+
+    ``normal`` is the mean of all daily maxima of the same calendar month in the reference
+    years, each day weighing the same; it and ``anomaly`` are NULL when those years have no
+    such day. The maxima are read once: months are summed up first, and the normals come from
+    these few sums.
+    """
+    months = daily.groupBy(F.year("day").alias("year"), F.month("day").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"), F.sum("temp").alias("total")
+    )
+    reference, same_month = F.col("year").between(first_year, last_year), Window.partitionBy("month")
+    normal = F.sum(F.when(reference, F.col("total"))).over(same_month) / F.sum(F.when(reference, F.col("days"))).over(same_month)
+    mean = F.col("total") / F.col("days")
+    return months.select("year", "month", "days", mean.alias("mean_max"), normal.alias("normal")).withColumn(
+        "anomaly", F.col("mean_max") - F.col("normal")
+    )
+
+
+def heat_waves(daily: DataFrame, threshold: int = 30) -> DataFrame:
+    """``start_day, end_day, days, peak``: unbroken runs of days with a maximum from ``threshold`` on.
+
+    Numbered in order, the days of a run all lie equally far after their number. The numbering
+    needs one sorted sequence, which holds one row per calendar day at most.
+    """
+    number = F.row_number().over(Window.orderBy("day"))
+    runs = daily.where(F.col("temp") >= threshold).withColumn("_run", F.date_sub("day", number))
+    return runs.groupBy("_run").agg(
+        F.min("day").alias("start_day"), F.max("day").alias("end_day"),
+        F.count(F.lit(1)).cast("int").alias("days"), F.max("temp").alias("peak"),
+    ).drop("_run")
+
+
+def with_last_reading(rows: DataFrame, at: str, readings: DataFrame) -> DataFrame:
+    """Add ``reading_ts`` and ``temp``: the latest reading at or before the time in column ``at``.
+
+    However old it is; of readings with the same time the highest temperature counts. Both are
+    NULL if there is none or no time. Readings (``ts``, ``temp``) have whole seconds, so times
+    are asked for in whole seconds and once each: a day has 86,400 of them, however many rows
+    there are. Each day is searched on its own, and starts with the last reading of the days
+    before it.
+    """
+    asked = F.expr(f"`{at}`::timestamp_ntz - make_dt_interval(0, 0, 0, extract(second from `{at}`) % 1)")
+    rows = rows.withColumn("_at", asked)
+    reading = F.struct("ts", "temp")
+    times = (
+        rows.where(F.col("_at").isNotNull()).select("_at", F.lit(None).cast("struct<ts:timestamp_ntz,temp:int>").alias("reading"), F.lit(True).alias("asked"))
+        .unionAll(readings.select("ts", reading, F.lit(False)))
+        .groupBy("_at").agg(F.max("reading").alias("reading"), F.bool_or("asked").alias("asked"))
+        .withColumn("day", F.to_date("_at"))
+    )
+    # one row per calendar day at most
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = times.groupBy("day").agg(F.max("reading").alias("last")).select("day", F.last("last", True).over(earlier).alias("before"))
+    same_day = Window.partitionBy("day").orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = times.withColumn("reading", F.last("reading", True).over(same_day)).where("asked").join(days, "day")
+    found = found.select("_at", F.coalesce("reading", "before").alias("_found"))
+    return rows.drop("reading_ts", "temp").join(found, "_at", "left").select(
+        *[F.col(c) for c in rows.columns if c not in ("_at", "reading_ts", "temp")],
+        F.col("_found.ts").alias("reading_ts"), F.col("_found.temp").alias("temp"),
+    )

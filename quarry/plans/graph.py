@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.operators import clicks
 from quarry.operators import friends as fof
 from quarry.operators import pagerank as pr
 from quarry.sources import read_table
@@ -52,6 +53,11 @@ def top_friend_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return fof.top_suggestions(fof.recommend_friends(_edges(spark, folder)), k=10)
 
 
+def friend_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each person's friends know each other."""
+    return fof.friend_clustering(read_table(spark, folder, "friend_lines").select("line"))
+
+
 # ---------------------------------------------------------------- PageRank
 
 
@@ -96,6 +102,11 @@ def top_ranked_pages(spark: SparkSession, folder: str) -> DataFrame:
     return pr.top_pages(pagerank(spark, folder), k=100)
 
 
+def clicks_from_seeds(spark: SparkSession, folder: str) -> DataFrame:
+    """The fewest clicks from any of ``seed_pages`` to every page."""
+    return clicks.clicks_from(read_table(spark, folder, "link_lines").select("line"), read_table(spark, folder, "seed_pages").select("url"))
+
+
 def format_rank_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each vertex's state line after one round from rank 1.0."""
     graph = link_graph(spark, folder)
@@ -153,3 +164,31 @@ SELECT person, rank, suggestion, mutual FROM (
   SELECT *, row_number() OVER (PARTITION BY person ORDER BY mutual DESC, suggestion) AS rank
   FROM both_ways) WHERE rank <= 10
 """
+
+FRIEND_CLUSTERING_SQL = f"""
+WITH e AS ({_FRIEND_EDGES_SQL}), one AS ({_DIRECT_SQL}),
+l AS (SELECT a AS person, b AS friend FROM one UNION ALL SELECT b, a FROM one),
+people AS (
+  SELECT DISTINCT p[1] AS person FROM (SELECT string_split(line, ' ') AS p FROM friend_lines) WHERE p[1] <> ''
+  UNION SELECT dst FROM e
+),
+f AS (SELECT person, count(*) AS friends FROM l GROUP BY person),
+t AS (
+  SELECT x.person, count(*) AS links FROM l x JOIN l y ON x.person = y.person AND x.friend < y.friend
+  JOIN one ON one.a = x.friend AND one.b = y.friend GROUP BY x.person
+)
+SELECT person, coalesce(friends, 0) AS friends, coalesce(links, 0) AS links,
+  CASE WHEN friends > 1 THEN coalesce(links, 0) / (friends * (friends - 1) / 2) END AS clustering
+FROM people LEFT JOIN f USING (person) LEFT JOIN t USING (person)
+"""
+
+CLICKS_FROM_SEEDS_SQL = r"""
+WITH RECURSIVE p AS (SELECT string_split(line, chr(9)) AS f FROM link_lines),
+e AS (SELECT DISTINCT src, dst FROM (SELECT f[1] AS src, unnest(f[2:]) AS dst FROM p) WHERE dst <> ''),
+v AS (SELECT f[1] AS id FROM p UNION SELECT dst FROM e),
+r(id, clicks) AS (
+  SELECT id, 0 FROM v WHERE id IN (SELECT url FROM seed_pages)
+  UNION SELECT e.dst, r.clicks + 1 FROM r JOIN e ON e.src = r.id WHERE r.clicks < 200
+)
+SELECT v.id, min(clicks)::INTEGER AS clicks FROM v LEFT JOIN r ON v.id = r.id GROUP BY v.id
+"""

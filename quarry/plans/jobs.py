@@ -175,6 +175,15 @@ def hottest_days_job(
     return result
 
 
+def monthly_climate_job(lines: DataFrame, quarantine_path: str) -> DataFrame:
+    """Compare each month's daily maxima with those of the same month in 1991 to 2020.
+
+    Lines that fail parsing are written to ``quarantine_path`` with their ``line_id`` and reason.
+    """
+    weather_ops.rejected_lines(lines).write.parquet(quarantine_path)
+    return weather_ops.monthly_climate(weather_ops.daily_max(weather_ops.load_readings(lines)))
+
+
 # ---------------------------------------------------------------- friends
 
 

@@ -68,6 +68,11 @@ def segment_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return ops.segment_corpus(_docs(spark, folder), read_table(spark, folder, "seg_terms"))
 
 
+def dictionary_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbouring terms that the dictionary may lack as one word."""
+    return ops.dictionary_candidates(load_documents(spark, folder), read_table(spark, folder, "seg_terms"))
+
+
 def term_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each term per post id."""
     return ops.term_frequency(_terms(spark, folder))

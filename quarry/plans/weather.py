@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import weather as ops
+from quarry.plans import jobs
+from quarry.session import work_dir
 from quarry.sources import read_table
 
 
@@ -42,6 +44,22 @@ def date_parts(spark: SparkSession, folder: str) -> DataFrame:
     return ops.date_parts(load_readings(spark, folder))
 
 
+def monthly_climate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How much warmer or colder each month was than normal; bad lines go to a quarantine."""
+    return jobs.monthly_climate_job(_lines(spark, folder), work_dir(spark, "climate-rejects"))
+
+
+def heat_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """All unbroken runs of days of 30 degrees and more."""
+    return ops.heat_waves(daily_max(spark, folder))
+
+
+def order_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order with the last valid reading up to its time."""
+    orders = read_table(spark, folder, "orders").select("o_orderkey", "o_orderdate")
+    return ops.with_last_reading(orders, "o_orderdate", load_readings(spark, folder)).drop("o_orderdate")
+
+
 # DuckDB statements stating the same results, used as independent checks.
 VALID_READINGS_SQL = r"""
 WITH p AS (
@@ -97,3 +115,21 @@ SELECT line_id, year(ts) AS year, month(ts) AS month, day(ts) AS day,
        concat_ws('-', year(ts), month(ts), day(ts)) AS label
 FROM ({LOAD_READINGS_SQL})
 """
+
+MONTHLY_CLIMATE_REPORT_SQL = f"""
+WITH d AS ({DAILY_MAX_SQL}),
+m AS (SELECT year(day) AS year, month(day) AS month, count(*) AS days, avg(temp) AS mean_max FROM d GROUP BY 1, 2),
+n AS (SELECT month(day) AS month, avg(temp) AS normal FROM d WHERE year(day) BETWEEN 1991 AND 2020 GROUP BY 1)
+SELECT year, m.month, days, mean_max, normal, mean_max - normal AS anomaly FROM m LEFT JOIN n ON m.month = n.month
+"""
+
+HEAT_WAVES_SQL = f"""
+SELECT min(day) AS start_day, max(day) AS end_day, count(*) AS days, max(temp) AS peak FROM (
+  SELECT day, temp, day - CAST(row_number() OVER (ORDER BY day) AS INTEGER) AS run FROM ({DAILY_MAX_SQL}) WHERE temp >= 30
+) GROUP BY run
+"""
+
+ORDER_WEATHER_SQL = f"""
+WITH r AS (SELECT ts, max(temp) AS temp FROM ({LOAD_READINGS_SQL}) GROUP BY ts)
+SELECT o_orderkey, r.ts AS reading_ts, r.temp FROM orders ASOF LEFT JOIN r ON o_orderdate >= r.ts
+"""

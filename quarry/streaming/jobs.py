@@ -33,13 +33,27 @@ from quarry.operators import weather as weather_ops
 from quarry.sources.tables import read_if_present
 
 
-def _source(spark: SparkSession, path: str, schema: str, files_per_batch: int | None) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    """The rows of the Parquet files in ``path``, and of new ones as they arrive."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 
 
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Append a batch's rows, with its id in column ``batch``."""
+    rows.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+
+
+def written_before(spark: SparkSession, path: str, schema: str, batch_id: int | None = None) -> DataFrame:
+    """The rows of all batches before ``batch_id``, or of all; none if nothing was written yet."""
+    rows = read_if_present(spark, path)
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    return rows if batch_id is None else rows.where(F.col("batch") < batch_id)
+
+
 def _latest_by_batch(path: str, spark: SparkSession, keys: list[str], value: str) -> DataFrame:
     changes = spark.read.parquet(path)
     return changes.groupBy(*keys).agg(F.max_by(value, "batch").alias(value))
@@ -58,7 +72,7 @@ def start_word_count(
     files_per_batch: int | None = 1,
 ) -> StreamingQuery:
     """Start the running whitespace-word count over the line files arriving in ``source``."""
-    words = _source(spark, source, schema, files_per_batch).select(F.explode(whitespace_words(line_col)).alias("word"))
+    words = file_stream(spark, source, schema, files_per_batch).select(F.explode(whitespace_words(line_col)).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -91,7 +105,7 @@ def start_hottest_days(
     files_per_batch: int | None = 1,
 ) -> StreamingQuery:
     """Start maintaining daily maxima (and a quarantine) over arriving reading lines."""
-    parsed = weather_ops.parse_readings(_source(spark, source, schema, files_per_batch).select("line_id", "line"))
+    parsed = weather_ops.parse_readings(file_stream(spark, source, schema, files_per_batch).select("line_id", "line"))
     daily = (
         parsed.where(F.col("reason").isNull())
         .groupBy(F.to_date("ts").alias("day"))
@@ -263,7 +277,7 @@ def start_latest_cells(
 ) -> StreamingQuery:
     """Start merging arriving write-log files into ``table`` batch by batch."""
     schema = "seq long, row_key string, family string, qualifier string, ts long, kind string, value string"
-    writes = _source(spark, source, schema, files_per_batch)
+    writes = file_stream(spark, source, schema, files_per_batch)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # a new checkpoint starts again at batch 0, so its own id is part of the name

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "weather_lines", "post_lines", "seg_terms", "friend_lines", "link_lines",
-    "cell_log", "family_policy", "load_lines", "profiles",
+    "cell_log", "family_policy", "load_lines", "profiles", "seed_pages", "orders", "events",
 ]
 
 
