@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import struct
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -110,15 +111,21 @@ class ByteBpe:
                 at -= len(token) + 1
         return found
 
-    def _word(self, word: str) -> bytes:
-        found = [self.ranks[t] for t in self._match(word.encode("utf-8").decode("latin-1"))]
+    def _word(self, word: bytes) -> bytes:
+        found = [self.ranks[t] for t in self._match(word.decode("latin-1"))]
         return struct.pack(f"<{len(found)}i", *found)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers."""
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; NULL has none."""
         if len(self.pairs) > PAIRS_KEPT:
             self.pairs.clear()
-        return self.table.join(texts)
+        return self.table.ids(texts)
+
+    def forget(self) -> None:
+        """Free what was remembered of the texts so far."""
+        self.pairs.clear()
+        self.edges.clear()
+        self.table.known.clear()
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; an id without a token is an error."""
@@ -145,13 +152,12 @@ def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text", ids_co
     ranks = Path(rank_file).read_bytes()
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        coder, out = _coder(ranks), []
-        for low in range(0, len(texts), 256):
-            found = coder.encode([x or "" for x in texts.slice(low, 256).to_pylist()])
-            ends = np.cumsum([0, *[len(x) // 4 for x in found]], dtype=np.int32)
-            out.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4"))))
-        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = _coder(ranks)
+        try:
+            yield from map(coder.encode, batches)
+        finally:  # the worker may go on to other tasks
+            coder.forget()
 
     return docs.withColumn(ids_col, encode(F.col(text_col)))
 

@@ -9,10 +9,11 @@ import numpy as np
 HEADER = struct.Struct("<IBII")
 SAMPLE = 64
 ONES = np.array([bin(x).count("1") for x in range(256)], np.uint8)
+PLACES = np.array([([i for i in range(8) if x >> i & 1] + [0] * 8)[:8] for x in range(256)], np.int64)  # of set bits
 
 
 class EliasFano:
-    """Reads numbers out of an encoded list, one by one or all at once.
+    """Reads numbers out of an encoded list, one by one or many at once.
 
     The low bits of each number are packed side by side. The high bits are a unary bit
     string in which number ``i`` sets bit ``high + i``. The byte that holds every 64th set
@@ -68,11 +69,14 @@ class EliasFano:
     def __len__(self) -> int:
         return self.count
 
-    def all(self) -> np.ndarray:
-        """Every number, decoded in one pass."""
-        high = np.flatnonzero(np.unpackbits(self.high, bitorder="little")) - np.arange(self.count)
-        if not self.width:
-            return high
-        bits = np.unpackbits(self.low, count=self.count * self.width, bitorder="little")
-        low = bits.reshape(self.count, self.width) @ (1 << np.arange(self.width, dtype=np.int64))
+    def take(self, indexes: np.ndarray) -> np.ndarray:
+        """The numbers at many places, by one ``select`` for all of them."""
+        if not len(indexes):
+            return np.zeros(0, np.int64)
+        upto = np.cumsum(ONES[self.high], dtype=np.int64)
+        byte = np.searchsorted(upto, indexes, side="right")
+        bits = self.high[byte]
+        high = byte * 8 + PLACES[bits, indexes - upto[byte] + ONES[bits]] - indexes
+        places = indexes[:, None] * self.width + np.arange(self.width)
+        low = (self.low[places >> 3] >> (places & 7) & 1) @ (1 << np.arange(self.width, dtype=np.int64))
         return (high << self.width) + low

@@ -44,12 +44,12 @@ def _piece_table(definition: str) -> PieceTable:
     plain = Tokenizer.from_str(definition)
     plain.encode_special_tokens = True
 
-    def encode(words: list[str]) -> list[bytes]:
-        found = {x: struct.pack(f"<{len(ids)}I", *ids) for x in words if "\n" in x for ids in [plain.encode(x, add_special_tokens=False).ids]}
-        lines = [x for x in words if "\n" not in x]
+    def encode(words: list[bytes]) -> list[bytes]:
+        found = {x: struct.pack(f"<{len(ids)}I", *ids) for x in words if b"\n" in x for ids in [plain.encode(x.decode(), add_special_tokens=False).ids]}
+        lines = [x for x in words if b"\n" not in x]
         for low in range(0, len(lines), 1000):
             part = lines[low : low + 1000]
-            ids = np.array(tokenizer.encode_batch_fast(["\n".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ids = np.array(tokenizer.encode_batch_fast([b"\n".join(part).decode()], add_special_tokens=False)[0].ids, "<u4")
             data, ends = ids.tobytes(), [*np.flatnonzero(ids == line_end).tolist(), len(ids)]
             start = 0
             for word, end in zip(part, ends, strict=True):
@@ -69,7 +69,6 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     Other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    end = np.array([end_id], "<u4").tobytes()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -77,25 +76,27 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         names, ids, held = [], [], 0
 
         def block() -> pa.RecordBatch:
-            ends = np.cumsum([len(x) // 4 for x in ids])
-            flat = np.frombuffer(b"".join(ids), "<u4")
+            ends = np.cumsum([len(x) for x in ids])
+            flat = np.concatenate(ids)
             width = 2 if flat.max() < 1 << 16 else 4
             row = {"shard": shard, "first": before, "doc_ids": names, "n_ids": held, "id_bytes": width, "ends": EliasFano.encode(ends), "ids": flat.astype(f"<u{width}").tobytes()}
             return pa.RecordBatch.from_pylist([row], schema=BLOCK_SCHEMA)
 
         for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                part = batch.slice(low, 256)
-                texts = [x or "" for x in part.column(1).to_pylist()]
-                for name, found in zip(part.column(0).to_pylist(), table.join(texts), strict=True):
-                    names.append(name)
-                    ids.append(found + end)
-                    held += len(ids[-1]) // 4
-                    if held >= BLOCK_IDS:
-                        yield block()
-                        before, names, ids, held = before + held, [], [], 0
+            lists = table.ids(batch.column(1))
+            closed = lists.offsets.to_numpy().astype(np.int64)
+            flat = np.insert(lists.values.to_numpy(), closed[1:], end_id)
+            closed += np.arange(len(closed))
+            for name, low, high in zip(batch.column(0).to_pylist(), closed[:-1], closed[1:], strict=True):
+                names.append(name)
+                ids.append(flat[low:high])
+                held += int(high - low)
+                if held >= BLOCK_IDS:
+                    yield block()
+                    before, names, ids, held = before + held, [], [], 0
         if names:
             yield block()
+        table.known.clear()  # the worker may go on to other tasks
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -120,7 +121,8 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {k: batch.column(k)[i].as_py() for k in ("first", "shard_start", "doc_ids", "id_bytes", "ends", "ids")}
-                ends = EliasFano(row["ends"]).all()
+                packed = EliasFano(row["ends"])
+                ends = packed.take(np.arange(len(packed)))
                 begins = np.concatenate([[0], ends[:-1]])
                 ids = np.frombuffer(row["ids"], f"<u{row['id_bytes']}").astype("<u4")
                 offsets = pa.py_buffer(np.concatenate([[0], ends * 4]).astype(np.int64))

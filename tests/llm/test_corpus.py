@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quarry.llm import near_duplicates
+from quarry.llm.batches import utf8
 from quarry.llm.byte_bpe import ByteBpe, decode_ids, encode_texts
 from quarry.llm.chat import conversation_report, fold, format_conversations, read_conversations
 from quarry.llm.decontamination import with_contamination, without_contamination
@@ -29,7 +30,7 @@ from quarry.llm.fm_index import FmIndex
 from quarry.llm.html import page_blocks, unique_blocks, with_main_text
 from quarry.llm.language import ByteCnn, predicted_languages, train_language_model, with_language
 from quarry.llm.near_duplicates import with_duplicate_groups
-from quarry.llm.pieces import SPLIT, split_pieces
+from quarry.llm.pieces import SPLIT, piece_starts
 from quarry.llm.quality import AttentionScorer, quality_scores, train_quality_model, with_quality
 from quarry.llm.token_store import read_token_store, write_token_store
 from quarry.llm.url_rules import with_url_verdict
@@ -51,7 +52,9 @@ def test_elias_fano():
     draw = np.random.default_rng(1)
     for values in ([], [0], [7, 7, 7], np.sort(draw.integers(0, 1 << 31, 999)), np.arange(500)):
         packed = EliasFano(EliasFano.encode(np.array(values, np.int64)))
-        assert packed.all().tolist() == list(values) == [packed[i] for i in range(len(packed))]
+        every = np.arange(len(packed))
+        assert packed.take(every).tolist() == list(values) == [packed[i] for i in every]
+        assert packed.take(every[::-3]).tolist() == list(values)[::-3]
 
 
 def test_token_store_matches_library(spark, odd):
@@ -81,8 +84,13 @@ def test_pieces_end_where_matches_end():
     white = " \n\t\r\x1c\x85\u3000"
     # made-up strings in which white space of all kinds meets words, digits and endings
     texts = ["".join(draw.choice(list(white + "  \n\na1.'s"), n)) for n in draw.integers(0, 10, 5000)]
-    for text in [x or "" for x in ODD] + texts:
-        pieces = split_pieces(text)
+    texts += ["".join(draw.choice(list("\xa0\u2003 é×÷ß5٣'tre-„я²"), n)) for n in draw.integers(0, 10, 5000)]
+    texts += [x or "" for x in ODD]
+    data, offsets = utf8(pa.array(texts))
+    starts = piece_starts(data, offsets)
+    for text, low, high in zip(texts, offsets[:-1], offsets[1:], strict=True):
+        cuts = [*starts[(starts >= low) & (starts < high)].tolist(), high]
+        pieces = [data[a:b].tobytes().decode() for a, b in itertools.pairwise(cuts)]
         assert "".join(pieces) == text
         assert [m for x in pieces for m in matches(x)] == matches(text)
 
@@ -102,8 +110,7 @@ def test_byte_bpe_steps_back():
     file = b"\n".join(base64.b64encode(k) + b" %d" % v for k, v in ranks.items())
     library = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
     texts = ["".join(x) for n in range(1, 7) for x in itertools.product("abc", repeat=n)]
-    found = ByteBpe(file).encode(texts)
-    assert [np.frombuffer(x, "<i4").tolist() for x in found] == [library.encode_ordinary(x) for x in texts]
+    assert ByteBpe(file).encode(pa.array(texts)).to_pylist() == [library.encode_ordinary(x) for x in texts]
 
 
 def test_fm_index_finds_every_occurrence():
