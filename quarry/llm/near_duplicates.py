@@ -30,6 +30,7 @@ from quarry.sources import read_table
 BANDS = 32
 PER_BAND = 2  # hash functions, each with a minimum and a maximum
 RARE = 100  # a shingle is rare if at most as many of the compared nodes have it
+SKETCH = 16  # 64-bit numbers that hold the bits of a set
 LIKE, OF = 75, 100
 BROADCAST_ROWS = 1_000_000
 
@@ -88,10 +89,15 @@ def _alike(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def _shingles(texts: pa.Array) -> pa.Array:
-    """The shingle set of each text as a list."""
-    sets = [x.view(np.int64) for x in _sets(texts)]
-    ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets) if sets else np.zeros(0, np.int64)))
+    """The shingle set of each text as a list, and a bit string with a bit set for each of them."""
+    sets, bits = list(_sets(texts)), np.zeros((len(texts), SKETCH * 64), bool)
+    for own, shingles in zip(bits, sets, strict=True):
+        own[mix(shingles) % np.uint64(SKETCH * 64)] = True
+    lists = []
+    for flat, sizes in ((np.concatenate([np.zeros(0, np.uint64), *sets]), [len(x) for x in sets]), (np.packbits(bits, axis=1), [SKETCH] * len(sets))):
+        ends = np.cumsum([0, *sizes], dtype=np.int32)
+        lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.ravel().view(np.int64))))
+    return pa.StructArray.from_arrays(lists, ["shingles", "bits"])
 
 
 def _sized(keys: DataFrame) -> DataFrame:
@@ -126,25 +132,39 @@ def _possible(apart: DataFrame, texts: DataFrame) -> DataFrame:
     Linked sets have three quarters of either set in common. So if each set is ordered from
     its rarest shingle to its most frequent one, they share a shingle in the first quarter.
     If a rare one is shared there, it brings the pair together, and no rare shingle brings
-    many together. Otherwise all that the two share is frequent, and only nodes of a band
-    that have enough frequent shingles for a link are paired.
+    many together. The first one that they share must also leave enough after it in both.
+    Otherwise all that the two share is frequent, and only nodes of a band
+    that have enough frequent shingles for a link are paired. In any case a shingle whose bit
+    the other set lacks is not in it, which rules out most pairs before texts are compared.
     """
     nodes = apart.select("node", "size", "component").distinct()
-    shingles = texts.join(_sized(nodes), "node").select("node", "size", "component", F.explode(F.arrow_udf(_shingles, "array<bigint>")("text")).alias("shingle")).checkpoint()
+    sets = F.arrow_udf(_shingles, "shingles array<bigint>, bits array<bigint>")("text")
+    sets = texts.join(_sized(nodes), "node").select("node", "size", "component", sets.alias("set")).checkpoint()
+    shingles, sketches = sets.select("node", "size", "component", F.explode("set.shingles").alias("shingle")), sets.select("node", "set.bits")
     counts = shingles.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
     of_node = Window.partitionBy("node")
     place = F.col("size") - F.count("*").over(of_node) + F.row_number().over(of_node.orderBy("held", "shingle"))
     ranked = shingles.join(counts, "shingle").select("*", place.alias("place"), F.count_if(F.col("held") > RARE).over(of_node).alias("frequent"))
     ranked = ranked.where(OF * (F.col("place") - 1) <= (OF - LIKE) * F.col("size")).checkpoint()
 
+    def covers(overlap: F.Column) -> F.Column:
+        return (OF + LIKE) * overlap >= LIKE * (F.col("a.size") + F.col("b.size"))
+
+    lacking = sum(F.bit_count(F.col("a.bits")[i].bitwiseAND(F.bitwise_not(F.col("b.bits")[i]))) for i in range(SKETCH))
+
     def pairs(rows: DataFrame, key: str, bound: F.Column) -> DataFrame:
-        one, other = (rows.select(key, F.struct("node", "size", "component", "frequent").alias(side)) for side in "ab")
-        apart = (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component"))
+        rows = rows.join(sketches, "node")
+        one, other = (rows.select(key, F.struct(*[c for c in rows.columns if c != key]).alias(side)) for side in "ab")
+        apart = (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component")) & covers(F.col("a.size") - lacking)
         return one.join(other, key).where(apart & _sizes_allow("a.size", "b.size") & bound).select("a.node", F.col("b.node").alias("other"))
 
-    enough = (OF + LIKE) * F.least("a.frequent", "b.frequent") >= LIKE * (F.col("a.size") + F.col("b.size"))
-    frequent = apart.join(ranked.where(F.col("held") > RARE).select("node", "frequent").distinct(), "node")
-    found = pairs(ranked.where(F.col("held") <= RARE), "shingle", F.lit(True)).unionAll(pairs(frequent, "band", enough))
+    enough = covers(F.least("a.frequent", "b.frequent"))
+    left = covers(1 + F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")))
+    # nodes may share many bands, and are paired in the first of them
+    once = F.col("band") == F.array_min(F.array_intersect("a.bands", "b.bands"))
+    frequent = ranked.where(F.col("held") > RARE).select("node", "frequent").distinct()
+    frequent = apart.groupBy("node").agg(F.collect_set("band").alias("bands")).join(frequent, "node").join(apart, "node")
+    found = pairs(ranked.where(F.col("held") <= RARE), "shingle", left).unionAll(pairs(frequent, "band", enough & once))
     return found.toDF("a", "b").distinct()
 
 
