@@ -260,3 +260,23 @@ def test_checksum_is_of_little_endian_ids(spark):
     ids = np.array([5, 70_000], "<u4").tobytes()
     row = spark.createDataFrame([(bytearray(ids),)], "ids binary").select(F.crc32("ids")).first()
     assert row[0] == zlib.crc32(ids)
+
+
+@pytest.mark.parametrize(
+    ("page", "blocks"),
+    [
+        ("<article><p class=ad>Buy<p>One<p>Two</article>", ["One", "Two"]),
+        ("<article><p class=ad>Buy <b>now<div>One</div></article>", ["One"]),
+        ("<article><ul><li class=promo>Buy<ul><li>this</ul><li>One</ul>Two</article>", ["One", "Two"]),
+        ("<article><table><tr><td class=ad>Buy<td>One<tr class=ad><td>Buy<tr><td>Two</table></article>", ["One", "Two"]),
+        ("<article><ul><li class=ad><p>Buy<li><p>One</ul></article>", ["One"]),
+        ("<article><section><div class=ad>Buy</section><p>One</article>", ["One"]),
+        ("<article><p>One<div class=ad>Buy</p>this</div>Two</article>", ["One", "Two"]),
+        ("<article><nav>Home</b></i></nav>One</article>", ["One"]),
+        ("<article>One <svg width='1>' viewBox=\"0 0\"/>two <svg><text>x</text></svg>three</article>", ["One two three"]),
+        ("<main><p>A long story is told here.</p><article>Teaser</article></main>", ["A long story is told here."]),
+        ("<main>Note<article>A long story is told here.</article></main>", ["A long story is told here."]),
+    ],
+)
+def test_text_survives_missing_closing_tags(page, blocks):
+    assert page_blocks(page) == (blocks, True)
