@@ -300,7 +300,7 @@ def bulk_load_job(
 
 
 def numbered_lines(spark: SparkSession, input_path: str) -> DataFrame:
-    """``line_id, line``: lines numbered from 1 in file-name order, then file order.
+    """``line_id, line``: lines numbered from 0 in file-name order, then file order.
 
     Lines are numbered within each block of a file that one task reads, and each block is
     offset by the lines before it, so only one count per block is ever put in order.
@@ -315,7 +315,7 @@ def numbered_lines(spark: SparkSession, input_path: str) -> DataFrame:
     before = F.sum("_n").over(Window.orderBy("file", "block")) - F.col("_n")
     numbered = lines.withColumn("_pos", F.row_number().over(Window.partitionBy("file", "block").orderBy("_at")))
     return numbered.join(sizes.select("file", "block", before.alias("_offset")), ["file", "block"]).select(
-        (F.col("_offset") + F.col("_pos")).cast("long").alias("line_id"), "line"
+        (F.col("_offset") + F.col("_pos") - 1).cast("long").alias("line_id"), "line"
     )
 
 

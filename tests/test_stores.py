@@ -77,7 +77,7 @@ def test_load_returns_last_lines_under_deletes(spark):
     io.write_lines(spark.createDataFrame([("k\tu1\tn1",), ("short\tline",), ("k\tu2\tn2",)], "value string").coalesce(1), source)
     got = jobs.bulk_load_job(spark, source, store.root, rejects, 50).collect()
     assert [tuple(r) for r in got] == [("k", "u2", "n2")]
-    assert [r.value for r in spark.read.text(rejects).collect()] == ["2\tshort\tline"]
+    assert [r.value for r in spark.read.text(rejects).collect()] == ["1\tshort\tline"]  # lines are numbered from 0
 
 
 def test_rank_state_keeps_carriage_returns(spark):
