@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import text_slices
+from quarry.llm.columns import helper_columns
 from quarry.llm.fm_index import FmIndex
 from quarry.sources import read_table
 
@@ -128,6 +129,7 @@ def _cut(text: bytes, spans: Spans) -> bytes:
     return b"".join([*kept, text[at:]])
 
 
+@helper_columns("_found")
 def with_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``items`` and ``spans`` to every document.
 
@@ -151,6 +153,7 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     return found.withColumns({k: F.col(f"_found.{k}") for k in ("n_words", "n_hit", "items", "spans")}).drop("_found")
 
 
+@helper_columns("_clean")
 def without_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Cut all spans of benchmark phrases out of the texts; rows and other columns stay.
 

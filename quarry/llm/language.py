@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.adam import Adam
 from quarry.llm.batches import slices, utf8
+from quarry.llm.columns import helper_columns
 from quarry.llm.samples import in_holdout, labelled_sample
 from quarry.sources import read_table
 
@@ -127,6 +128,7 @@ def train_language_model(docs: DataFrame, label_col: str = "lang", most: int = 2
     return ByteCnn(languages).fit(windows, first, labels)
 
 
+@helper_columns("_language")
 def with_language(docs: DataFrame, model: ByteCnn | None, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score``, the mean probability of that language over the text.
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import text_slices
+from quarry.llm.columns import helper_columns
 from quarry.llm.components import components
 from quarry.llm.shingles import mix, shingle_sets
 from quarry.session import work_dir
@@ -186,6 +187,7 @@ def _linked(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     return components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).unionAll(_confirmed(between, texts)))
 
 
+@helper_columns("_found", "_row", "_id", "_kept")
 def with_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``kept`` to every row.
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import helper_columns
 from quarry.sources import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -54,6 +55,7 @@ def _open_prefixes(keys: DataFrame, prefixes: DataFrame) -> DataFrame:
     return swept.where(F.col("opens").isNull() & F.col("open").isNotNull()).select("key", F.filter("open", lambda p: F.startswith("key", p)).alias("stack"))
 
 
+@helper_columns("_best")
 def with_url_verdict(pages: DataFrame, rules: DataFrame, url_col: str = "url", otherwise: str = "allow") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` (host and path of the rule, or NULL) and ``verdict``.
 

@@ -280,3 +280,21 @@ def test_checksum_is_of_little_endian_ids(spark):
 )
 def test_text_survives_missing_closing_tags(page, blocks):
     assert page_blocks(page) == (blocks, True)
+
+
+def test_columns_named_like_helpers_stay(spark):
+    names = ["_best", "_page", "_host", "_copy", "_language", "_found", "_clean", "_row", "_id", "_kept", "_Blocks", "node", "set"]
+    docs = spark.createDataFrame([(i, "one two three four five six", *names) for i in range(3)], ["doc_id", "text", *names])
+    rules = spark.createDataFrame([("net", "/", "block")], "host string, path string, verdict string")
+    benchmark = spark.createDataFrame([("a", "two three")], "item_id string, text string")
+    pages = docs.withColumns({"url": F.lit("http://a.net/x"), "html": F.lit("<p>Some text</p>")})
+    language = train_language_model(docs.withColumn("lang", F.lit("en")))
+    found = {
+        "rules": with_url_verdict(pages, rules), "html": with_main_text(pages), "language": with_language(docs, language),
+        "hits": with_contamination(docs, benchmark), "cut": without_contamination(docs, benchmark), "groups": with_duplicate_groups(docs),
+    }
+    for name, frame in found.items():
+        assert set(names) <= set(frame.columns), name
+        assert [tuple(r) for r in frame.select(names).collect()] == [tuple(names)] * 3, name
+    assert {r.verdict for r in found["rules"].collect()} == {"block"} and {r.n_hit for r in found["hits"].collect()} == {2}
+    assert with_duplicate_groups(docs.drop("text").withColumnRenamed("_id", "_ID"), text_col="_kept").where("kept").count() == 1
