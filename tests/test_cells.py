@@ -117,6 +117,12 @@ def test_compaction_keeps_reads(spark, data_root, which):
     assert compacted.count() < ops.scan_raw(log).count()
 
 
+def test_compaction_moves_the_log_once(log, policy, capsys):
+    ops.compact(log, policy).explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert "(seq#" not in "".join(x for x in plan.splitlines() if "Join" in x)
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_audit_agrees_with_reads(spark, data_root, which):
     folder = os.path.join(data_root, which)

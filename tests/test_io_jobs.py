@@ -127,6 +127,19 @@ def test_bulk_load_and_compaction(spark):
     assert compacted.count() == 4 and rows_of(cell_ops.scan_latest(store.read(), policy)) == before
 
 
+def test_compaction_that_changes_reads_is_not_switched_to(spark, monkeypatch):
+    store = CellStore(spark, work_dir(spark, "store"))
+    rows = [(1, "r1", "f1", None, 10, "put", "a"), (2, "r2", "f1", "url", 10, "put", None)]
+    store.create(spark.createDataFrame(rows, "seq long, row_key string, family string, qualifier string, ts long, kind string, value string"))
+    policy = spark.createDataFrame([("f1", 1, False)], "family string, max_versions int, keep_deleted boolean")
+    path = store.current_path()
+    for lost in (1, 2):
+        monkeypatch.setattr(cell_ops, "compact", lambda cells, _, lost=lost: cells.where(F.col("seq") != lost))
+        with pytest.raises(RuntimeError, match="reads differently"):
+            jobs.cell_compaction_job(spark, store, policy)
+    assert store.current_path() == path
+
+
 def _installments(spark, table, order, start):
     source = work_dir(spark, "source")
     middle = table.agg(F.percentile(order, 0.5)).first()[0]
