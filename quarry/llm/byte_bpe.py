@@ -33,14 +33,15 @@ class ByteBpe:
 
     def __init__(self, rank_file: bytes, split: str = SPLIT):
         lines = (x.split() for x in rank_file.splitlines() if x.strip())
-        self.ranks = {base64.b64decode(token).decode("latin-1"): int(rank) for token, rank in lines}
-        tokens = {rank: token.encode("latin-1") for token, rank in self.ranks.items()}
-        self.tokens = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.large_binary())
+        self.names = {int(rank): base64.b64decode(token).decode("latin-1") for token, rank in lines}
+        self.ranks = {token: rank for rank, token in self.names.items()}
+        tokens = (self.names.get(i) for i in range(max(self.names) + 1))
+        self.tokens = pa.array([x if x is None else x.encode("latin-1") for x in tokens], pa.large_binary())
         self.automaton = ahocorasick.Automaton()
         for token in self.ranks:
             self.automaton.add_word(token, len(token))
         self.longest = max(map(len, self.ranks))
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.pairs: dict[int, bool] = {}  # by the two ranks in one number, which takes a third of the memory of two strings
         self.edges: dict[str, tuple[list, list] | None] = {}
         self.table = PieceTable(lambda words: [self._word(x) for x in words], split)
 
@@ -83,36 +84,43 @@ class ByteBpe:
             else:
                 j += 1
 
-    def _match(self, text: str) -> list[str]:
-        """The tokens of one match of the split pattern, given as Latin-1 characters."""
-        if text in self.ranks and self._edges(text):
-            return [text]
+    def _fits(self, last: int, rank: int) -> bool:
+        """Whether the token of ``rank`` may follow that of ``last``, or start a match if that is -1."""
+        token = self.names[rank]
+        return self._edges(token) is not None if last < 0 else self._compatible(self.names[last], token)
+
+    def _match(self, text: str) -> list[int]:
+        """The ids of one match of the split pattern, given as Latin-1 characters."""
+        if (whole := self.ranks.get(text)) is not None and self._edges(text):
+            return [whole]
         pairs, ranks, size, longest = self.pairs, self.ranks, len(text), self.automaton.longest_prefix
-        found: list[str] = []
+        found: list[int] = []
         closed: set[int] = set()  # positions from which the rest has no encoding
-        at, last, rest = 0, "", text[: self.longest]
+        at, last, rest = 0, -1, text[: self.longest]
         token = rest[: longest(rest)]
         while at < size:
             while token:
-                if token in ranks and (end := at + len(token)) not in closed:
-                    if (fits := pairs.get((last, token))) is None:
-                        fits = pairs[last, token] = self._compatible(last, token) if last else self._edges(token) is not None
+                if (rank := ranks.get(token)) is not None and (end := at + len(token)) not in closed:
+                    pair = last << 32 | rank
+                    if (fits := pairs.get(pair)) is None:
+                        fits = pairs[pair] = self._fits(last, rank)
                     if fits:
                         break
                 token = token[:-1]
             if token:
-                found.append(token)
-                at, last, rest = end, token, text[end : end + self.longest]
+                found.append(rank)
+                at, last, rest = end, rank, text[end : end + self.longest]
                 token = rest[: longest(rest)]
             else:
                 closed.add(at)
-                token = found.pop()[:-1]
-                last = found[-1] if found else ""
-                at -= len(token) + 1
+                token = self.names[found.pop()]
+                last = found[-1] if found else -1
+                at -= len(token)
+                token = token[:-1]
         return found
 
     def _word(self, word: bytes) -> bytes:
-        found = [self.ranks[t] for t in self._match(word.decode("latin-1"))]
+        found = self._match(word.decode("latin-1"))
         return struct.pack(f"<{len(found)}i", *found)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -125,7 +133,7 @@ class ByteBpe:
         """Free what was remembered of the texts so far."""
         self.pairs.clear()
         self.edges.clear()
-        self.table.known.clear()
+        self.table.forget()
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; an id without a token is an error."""
@@ -170,8 +178,12 @@ def decode_ids(docs: DataFrame, rank_file: str, ids_col: str = "token_ids", byte
     ranks = Path(rank_file).read_bytes()
 
     @F.arrow_udf("binary")
-    def decode(ids: pa.Array) -> pa.Array:
-        return _coder(ranks).decode(ids)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = _coder(ranks)
+        try:
+            yield from map(coder.decode, batches)
+        finally:
+            coder.forget()
 
     return docs.withColumn(bytes_col, decode(F.col(ids_col)))
 

@@ -20,7 +20,7 @@ import regex
 from quarry.llm.batches import slices, utf8
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TOGETHER = 1 << 23  # bytes of text whose pieces are numbered together
+TOGETHER = 1 << 22  # bytes of text whose pieces are numbered together
 
 FOREIGN, LETTER, DIGIT, MARK, WHITE, UNSURE = range(6)
 #: What kind of character a byte stands for. Characters beyond ASCII are letters or not, except
@@ -117,3 +117,8 @@ class PieceTable:
             of_text = found.offsets.to_numpy()[np.searchsorted(starts, ends)]
             out.append(pa.ListArray.from_arrays(pa.array(of_text), found.values))
         return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
+
+    def forget(self) -> None:
+        """Empty the table and give free memory back, as the worker may wait or go on to other tasks."""
+        self.known.clear()
+        pa.default_memory_pool().release_unused()

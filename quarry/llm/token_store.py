@@ -96,7 +96,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                     before, names, ids, held = before + held, [], [], 0
         if names:
             yield block()
-        table.known.clear()  # the worker may go on to other tasks
+        table.forget()
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")

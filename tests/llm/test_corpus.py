@@ -6,6 +6,7 @@ import base64
 import itertools
 import os
 import re
+import tracemalloc
 import zlib
 from pathlib import Path
 from types import SimpleNamespace
@@ -113,6 +114,20 @@ def test_byte_bpe_steps_back():
     assert ByteBpe(file).encode(pa.array(texts)).to_pylist() == [library.encode_ordinary(x) for x in texts]
 
 
+def test_remembered_pairs_take_little_memory():
+    coder, draw = ByteBpe(Path(RANKS).read_bytes()), np.random.default_rng(3)
+    words = ["".join(x) for x in draw.choice(list("aeklnrst"), (20_000, 9))]  # made-up words
+    tracemalloc.start()
+    coder.encode(pa.array([" ".join(words)]))
+    coder.table.known.clear()
+    held, pairs = tracemalloc.get_traced_memory()[0], len(coder.pairs)
+    coder.pairs.clear()
+    freed = held - tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert pairs > 5_000
+    assert freed < 120 * pairs
+
+
 def test_fm_index_finds_every_occurrence():
     text = np.random.default_rng(3).integers(0, 4, 400)
     phrases = [x for n in (1, 2, 4) for x in itertools.product(range(4), repeat=n)]
