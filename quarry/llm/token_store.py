@@ -9,6 +9,7 @@ them. Spark's commit protocol makes a rewritten block replace a lost one.
 
 from __future__ import annotations
 
+import codecs
 import os
 import struct
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel, Sequence, Split
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from quarry.llm.elias_fano import EliasFano
 from quarry.llm.pieces import PieceTable
@@ -31,6 +32,9 @@ from quarry.sources import read_table
 BLOCK_IDS = 1 << 20
 BLOCKS = "shard int, first long, doc_ids array<bigint>, n_ids long, id_bytes int, ends binary, ids binary"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
+PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+#: The character that stands for each byte in byte-level vocabularies: itself if it is printed, else one from U+0100 on.
+BYTE_NAMES = "".join(chr(b if b in PRINTED else 0x100 + sum(x not in PRINTED for x in range(b))) for b in range(256))
 
 
 @lru_cache(maxsize=2)
@@ -38,9 +42,12 @@ def _piece_table(definition: str) -> PieceTable:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
 
-    line_end = tokenizer.encode("\n", add_special_tokens=False).ids[0]
-    # words are matches of the split pattern already, so only line ends are left to split at
-    tokenizer.pre_tokenizer = Sequence([Split("\n", "isolated"), ByteLevel(add_prefix_space=False, use_regex=False)])
+    # words are matches of the split pattern already, so only their ends are left to split at; bytes are
+    # turned into the characters that stand for them here, which is faster than in the tokenizer
+    tokenizer.pre_tokenizer = CharDelimiterSplit(BYTE_NAMES[10])
+    names = tokenizer.get_vocab()
+    sizes = np.zeros(max(names.values()) + 1, np.int64)  # bytes of each token
+    sizes[[*names.values()]] = [*map(len, names)]
     plain = Tokenizer.from_str(definition)
     plain.encode_special_tokens = True
 
@@ -49,12 +56,12 @@ def _piece_table(definition: str) -> PieceTable:
         lines = [x for x in words if b"\n" not in x]
         for low in range(0, len(lines), 1000):
             part = lines[low : low + 1000]
-            ids = np.array(tokenizer.encode_batch_fast([b"\n".join(part).decode()], add_special_tokens=False)[0].ids, "<u4")
-            data, ends = ids.tobytes(), [*np.flatnonzero(ids == line_end).tolist(), len(ids)]
-            start = 0
-            for word, end in zip(part, ends, strict=True):
-                found[word] = data[start * 4 : end * 4]
-                start = end + 1
+            named, _ = codecs.charmap_decode(b"\n".join(part), "strict", BYTE_NAMES)
+            ids = np.array(tokenizer.encode_batch_fast([named], add_special_tokens=False)[0].ids, "<u4")
+            data = ids.tobytes()
+            # a word ends with the token that brings the bytes so far to the length of the words so far
+            ends = (4 * np.searchsorted(np.cumsum(sizes[ids]), np.cumsum([*map(len, part)])) + 4).tolist()
+            found.update(zip(part, [data[i:j] for i, j in zip([0, *ends], ends, strict=False)], strict=True))
         return [found[x] for x in words]
 
     return PieceTable(encode)
@@ -96,7 +103,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                     before, names, ids, held = before + held, [], [], 0
         if names:
             yield block()
-        table.forget()
+        # words stay known for the worker's next task; the table limits their number itself
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")

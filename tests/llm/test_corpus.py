@@ -18,6 +18,7 @@ import regex
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 import corpus_pipeline
 from quarry.llm import near_duplicates
@@ -33,7 +34,7 @@ from quarry.llm.language import ByteCnn, predicted_languages, train_language_mod
 from quarry.llm.near_duplicates import with_duplicate_groups
 from quarry.llm.pieces import SPLIT, piece_starts
 from quarry.llm.quality import AttentionScorer, quality_scores, train_quality_model, with_quality
-from quarry.llm.token_store import read_token_store, write_token_store
+from quarry.llm.token_store import BYTE_NAMES, _piece_table, read_token_store, write_token_store
 from quarry.llm.url_rules import with_url_verdict
 from quarry.session import work_dir
 
@@ -58,6 +59,18 @@ def test_elias_fano():
         assert packed.take(every[::-3]).tolist() == list(values)[::-3]
 
 
+def test_word_ends_are_found_for_all_characters():
+    assert sorted(BYTE_NAMES) == sorted(ByteLevel.alphabet())
+    file = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    # made-up words of all characters up to U+07FF and some beyond, more than are encoded at once
+    marks = [chr(i) for i in [*range(0x800), 0x3042, 0x4E00, 0x1F389]]
+    texts = [f"{x} a{x}b{x} {x}{x} word{i}" for i, x in enumerate(marks)]
+    with open(file, encoding="utf-8") as definition:
+        found = _piece_table(definition.read()).ids(pa.array(texts)).to_pylist()
+    library = Tokenizer.from_file(file)
+    assert found == [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_token_store_matches_library(spark, odd):
     path, file = work_dir(spark, "tokens"), os.path.join(TOKENIZERS, "byte_bpe_50k.json")
     write_token_store(odd, path, file, end_id=2)
