@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.strings import plus_one
 from quarry.operators import cells as ops
+from quarry.operators import pagerank as pr
 from quarry.plans import jobs
 from quarry.session import work_dir
 from quarry.sources import text as io
@@ -101,3 +102,20 @@ def test_rank_state_keeps_carriage_returns(spark):
     number, _ = jobs.last_saved_round(spark, state)
     assert number == 2
     assert {r.id for r in jobs.pagerank_resume(spark, state).ranks.collect()} == {"A", "B\r", "C"}
+
+
+def test_links_are_read_once_for_all_rounds(spark):
+    reads = []
+    for rounds in (1, 3):
+        read = spark.sparkContext.accumulator(0)
+
+        @F.udf("string")
+        def counted(line, read=read):
+            read.add(1)
+            return line
+
+        lines = spark.createDataFrame([("A\tB",), ("B\tA\tC",), ("C\tA",)], "value string").select(counted("value").alias("value"))
+        graph = pr.build_graph(lines, "value")
+        jobs._run_rounds(spark, graph, pr.initial_ranks(graph), work_dir(spark, "ranks"), 0, 0.001, 100, rounds)
+        reads.append(read.value)
+    assert reads[0] == reads[1] > 0
