@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LINKS_PER_FILE = 100_000
+
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Links every larger neighbour of a node to the smallest node around it."""
@@ -25,7 +27,7 @@ def components(links: DataFrame) -> DataFrame:
 
     Components' smallest members are listed with themselves. Nodes may be of any type that
     can be ordered. Links of a node with itself are ignored, as are their directions. Each
-    pass is checkpointed, and the number of passes grows with the logarithm of the longest
+    pass is checkpointed, in few files if few links are left, and the number of passes grows with the logarithm of the longest
     chain.
     """
     state = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
@@ -35,6 +37,6 @@ def components(links: DataFrame) -> DataFrame:
         if tuple(found) == mark:
             break
         mark = tuple(found)
-        state = _small_star(_large_star(state)).checkpoint()
+        state = _small_star(_large_star(state)).coalesce(1 + found[0] // LINKS_PER_FILE).checkpoint()
     members = state.select(F.col("b").alias("node"), F.col("a").alias("component"))
     return members.unionAll(state.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct())

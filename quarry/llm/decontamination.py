@@ -175,7 +175,8 @@ def without_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str =
             out += [x.decode() for x in parts]
         return pa.array(out, pa.string())
 
-    cleaned = F.arrow_udf(clean, "string")(F.col(text_col))
+    # else a condition on the cleaned text would have every text searched a second time
+    cleaned = F.arrow_udf(clean, "string").asNondeterministic()(F.col(text_col))
     return docs.withColumn("_clean", cleaned).withColumn(text_col, F.when(F.col(text_col).isNotNull(), F.col("_clean"))).drop("_clean")
 
 

@@ -102,8 +102,7 @@ def _shingles(texts: pa.Array) -> pa.Array:
 
 
 def _sized(keys: DataFrame) -> DataFrame:
-    """Narrow rows to join with wide ones: sent to all tasks if they are few, else shuffled."""
-    keys = keys.checkpoint()
+    """Narrow rows, cheap to read twice, to join with wide ones: sent to all tasks if they are few, else shuffled."""
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
@@ -113,7 +112,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     texts = texts.join(_sized(wanted), "node", "left_semi")
     sides = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
     sides = sides.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
-    return sides.where(F.arrow_udf(_alike, "boolean")("left", "right")).select("a", "b").checkpoint()
+    return sides.where(F.arrow_udf(_alike, "boolean")("left", "right")).select("a", "b")
 
 
 def _sizes_allow(a: str, b: str) -> F.Column:
@@ -217,7 +216,7 @@ def with_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     placed = sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     shared = placed.groupBy("component").agg(F.min("best").alias("best"), F.sum("n").alias("n")).where("n > 1").select("component", "best")
     owners = placed.select("set", "component").join(shared, "component").select("set", "best")
-    decided = narrow.join(owners, "set").select(F.col("row").alias("_row"), F.col("best.id").alias("_id"), (F.col("row") == F.col("best.row")).alias("_kept"))
+    decided = narrow.join(owners, "set").select(F.col("row").alias("_row"), F.col("best.id").alias("_id"), (F.col("row") == F.col("best.row")).alias("_kept")).checkpoint()
     return rows.join(_sized(decided), "_row", "left").select(
         *[F.col(c) for c in plain.columns],
         F.col("_found.size").cast("long").alias("n_shingles"),

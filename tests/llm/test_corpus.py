@@ -25,6 +25,7 @@ from quarry.llm import near_duplicates
 from quarry.llm.batches import utf8
 from quarry.llm.byte_bpe import ByteBpe, decode_ids, encode_texts
 from quarry.llm.chat import conversation_report, fold, format_conversations, read_conversations
+from quarry.llm.components import components
 from quarry.llm.decontamination import with_contamination, without_contamination
 from quarry.llm.elias_fano import EliasFano
 from quarry.llm.fingerprints import with_fingerprint, with_likeness
@@ -36,7 +37,7 @@ from quarry.llm.pieces import SPLIT, piece_starts
 from quarry.llm.quality import AttentionScorer, quality_scores, train_quality_model, with_quality
 from quarry.llm.token_store import BYTE_NAMES, _piece_table, read_token_store, write_token_store
 from quarry.llm.url_rules import with_url_verdict
-from quarry.session import work_dir
+from quarry.session import checkpoint_root, work_dir
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(TOKENIZERS, "byte_bpe_multi_50k.tiktoken")
@@ -237,6 +238,24 @@ def test_main_text(spark):
     assert [r.text for r in found] == ["T & U\na b\nc", "", "plain\nwords", ""]
 
 
+def test_conditions_on_cleaned_texts_search_them_once(spark, odd):
+    # made-up benchmark item
+    bench = spark.createDataFrame([("i", "same text here")], "item_id string, text string")
+    kept = without_contamination(odd, bench).where(F.length("text") > 0)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_few_links_are_kept_in_one_file(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = components(spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long"))
+        assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(41)}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    saved = Path(checkpoint_root(spark).removeprefix("file:")).glob("rdd-*")
+    assert len(list(max(saved, key=lambda p: int(p.name[4:])).glob("part-*"))) == 1
+
+
 def test_copied_pages_keep_their_text(spark):
     # made-up pages
     shared, story = "all rights reserved by the example company", "a story of eight words that stands twice"
